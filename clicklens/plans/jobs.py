@@ -267,3 +267,86 @@ def history_stats_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 41 history statistics: 19 means, 19 variances and 3 distinct counts."""
     out = _history_stats(spark, data_dir, STAT_PAIRS, STAT_PAIRS, DISTINCT_PAIRS)
     return out.select(*ROW_IDS, *_stat_names(STAT_PAIRS, STAT_PAIRS, DISTINCT_PAIRS))
+
+
+# ---- stored tables: prepared clicks, row keys ------------------------------
+
+def prepare_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the three logs and store the result partitioned by day; returns the stored table."""
+    from clicklens.plans.prepare import prepare_clicks as prepare, read_prepared, write_prepared
+    from clicklens.session import join_path, new_run_dir
+    path = join_path(new_run_dir(spark, "prepare_clicks"), "prepared")
+    write_prepared(prepare(read_click_logs(spark, data_dir)), path)
+    return read_prepared(spark, path)
+
+
+def reload_prepared_day(spark: SparkSession, data_dir: str, day: int = TARGET_DAY) -> DataFrame:
+    """Store the prepared table, then read back one day's partition only."""
+    from clicklens.plans.prepare import prepare_clicks as prepare, read_prepared, write_prepared
+    from clicklens.session import join_path, new_run_dir
+    path = join_path(new_run_dir(spark, "reload_prepared_day"), "prepared")
+    write_prepared(prepare(read_click_logs(spark, data_dir)), path)
+    return read_prepared(spark, path, day=day)
+
+
+def assign_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every unioned click a unique row key and store it, so keys never change."""
+    from clicklens.operators.rowkey import with_stored_row_key
+    from clicklens.session import new_run_dir
+    keyed = with_stored_row_key(read_click_logs(spark, data_dir), new_run_dir(spark, "assign_row_key"))
+    return keyed.select("row_key", "instance_id", "context_timestamp")
+
+
+def duplicate_click_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click ids found on more than one row, with copy and distinct-version counts."""
+    from clicklens.operators.duplicates import duplicate_ids
+    return duplicate_ids(read_click_logs(spark, data_dir))
+
+
+# ---- scores -----------------------------------------------------------------
+
+def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested id with its score from each earlier run (NULL when unscored)."""
+    from clicklens.operators.scoring import align_scores as align
+    from clicklens.sources.logs import read_table
+    return align(read_table(spark, data_dir, "submission_ids"), read_table(spark, data_dir, "past_scores"))
+
+
+def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log loss of each earlier run's scores against the training labels."""
+    from clicklens.operators.scoring import log_loss_by_run
+    from clicklens.sources.logs import read_table
+    return log_loss_by_run(read_table(spark, data_dir, "past_scores"),
+                           read_table(spark, data_dir, "train_log").select("instance_id", "is_trade"))
+
+
+def submission_file(spark: SparkSession, data_dir: str, run_id: str = "gbt_tuned_v2") -> DataFrame:
+    """Write one earlier run's score file for the requested ids, in request order."""
+    from clicklens.operators.scoring import scores_for_requests, write_score_file
+    from clicklens.session import join_path, new_run_dir
+    from clicklens.sources.logs import read_table
+    scores = read_table(spark, data_dir, "past_scores").where(F.col("run_id") == run_id)
+    out = scores_for_requests(read_table(spark, data_dir, "submission_ids"), scores)
+    write_score_file(out, join_path(new_run_dir(spark, "submission_file"), "scores"))
+    return out
+
+
+# ---- feature table checks --------------------------------------------------
+
+def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from clicklens.plans.features import build_feature_table
+    from clicklens.plans.prepare import prepare_clicks as prepare
+    return build_feature_table(prepare(read_click_logs(spark, data_dir)))
+
+
+def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 77 model feature columns of the target-day feature table."""
+    from clicklens.plans.features import feature_columns as names
+    ft = _feature_table(spark, data_dir)
+    return spark.createDataFrame([(n,) for n in names(ft)], "feature string")
+
+
+def feature_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum of every engineered feature of the target-day feature table."""
+    from clicklens.plans.features import engineered_feature_names
+    return groups.feature_max(_feature_table(spark, data_dir), engineered_feature_names())

@@ -246,3 +246,153 @@ HISTORY_STATS_FEATURES_SQL = _stat_sql(
     [("avg", STAT_PAIRS, "{k}_{a}_7_mean"), ("var_samp", STAT_PAIRS, "{k}_{a}_7_var"),
      ("uniq", DISTINCT_PAIRS, "{k}_{a}_7_uniq")], _T_IDS)
 
+
+
+# ---- scores -------------------------------------------------------------------
+
+ALIGN_SCORES_SQL = """
+WITH runs AS (SELECT DISTINCT run_id FROM past_scores)
+SELECT r.run_id, s.request_no, s.instance_id, CAST(p.predicted_score AS DOUBLE) AS predicted_score
+FROM runs r CROSS JOIN submission_ids s
+LEFT JOIN past_scores p ON p.run_id = r.run_id AND p.instance_id = s.instance_id"""
+
+LOG_LOSS_SQL = """
+WITH pairs AS (
+  SELECT p.run_id, CAST(t.is_trade AS DOUBLE) AS y,
+         least(greatest(p.predicted_score, 1e-15), 1 - 1e-15) AS q
+  FROM past_scores p JOIN train_log t ON p.instance_id = t.instance_id
+  WHERE p.predicted_score IS NOT NULL AND t.is_trade IS NOT NULL)
+SELECT run_id, count(*) AS pairs, avg(-(y * ln(q) + (1 - y) * ln(1 - q))) AS log_loss
+FROM pairs GROUP BY run_id"""
+
+SUBMISSION_FILE_SQL = """
+SELECT s.request_no, s.instance_id, CAST(p.predicted_score AS DOUBLE) AS predicted_score
+FROM submission_ids s
+LEFT JOIN (SELECT * FROM past_scores WHERE run_id = 'gbt_tuned_v2') p ON p.instance_id = s.instance_id"""
+
+DUPLICATE_CLICK_IDS_SQL = "WITH " + CLICKS_CTE + """,
+versions AS (
+  SELECT instance_id, count(*) AS n FROM clicks
+  GROUP BY instance_id, """ + ", ".join(
+    c for c in LOG_COLUMN_NAMES if c not in ("instance_id", "is_trade")) + """)
+SELECT instance_id, CAST(sum(n) AS BIGINT) AS copies, count(*) AS distinct_versions
+FROM versions GROUP BY instance_id HAVING sum(n) > 1"""
+
+# ---- prepared table --------------------------------------------------------------
+
+_PREPARED_SELECT = """
+SELECT instance_id,
+       CAST(dense_rank() OVER (ORDER BY item_id) - 1 AS BIGINT) AS item_id,
+       CASE WHEN item_brand_id = -1 THEN CAST(-1 AS BIGINT) ELSE b.code END AS item_brand_id,
+       CAST(dense_rank() OVER (ORDER BY item_city_id) - 1 AS BIGINT) AS item_city_id,
+       item_price_level, item_sales_level, item_collected_level, item_pv_level,
+       CAST(dense_rank() OVER (ORDER BY user_id) - 1 AS BIGINT) AS user_id,
+       extra_attr, user_age_level, user_occupation_id, user_star_level,
+       CAST(dense_rank() OVER (ORDER BY context_id) - 1 AS BIGINT) AS context_id,
+       context_timestamp, context_page_id,
+       CAST(dense_rank() OVER (ORDER BY shop_id) - 1 AS BIGINT) AS shop_id,
+       shop_review_num_level, shop_review_positive_rate, shop_star_level,
+       shop_score_service, shop_score_delivery, shop_score_description,
+       is_trade, day, hour
+FROM decoded d
+LEFT JOIN (SELECT raw_id, CAST(row_number() OVER (ORDER BY raw_id) - 1 AS BIGINT) AS code
+           FROM (SELECT DISTINCT item_brand_id AS raw_id FROM decoded WHERE item_brand_id <> -1)) b
+  ON d.item_brand_id = b.raw_id"""
+
+PREPARE_CLICKS_SQL = "WITH " + DECODED_CTE + ",\nprepared AS (" + _PREPARED_SELECT + ")\nSELECT * FROM prepared"
+
+RELOAD_PREPARED_DAY_SQL = PREPARE_CLICKS_SQL + " WHERE day = 7"
+
+
+# ---- text deliveries ---------------------------------------------------------------
+
+def _field(c: str) -> str:
+    return f"CASE WHEN coalesce(list_position(header, '{c}'), 0) > 0 THEN fields[list_position(header, '{c}')] END"
+
+
+def _parsed_and_ok(c: str, kind: str) -> tuple[str, str]:
+    f = _field(c)
+    present = f"coalesce(list_position(header, '{c}'), 0) > 0"
+    if kind in ("BIGINT", "INTEGER"):
+        val = f"CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN TRY_CAST({f} AS {kind}) END"
+        ok = f"(NOT {present} OR ({val}) IS NOT NULL)"
+    elif kind == "DOUBLE":
+        num = (f"CASE WHEN regexp_full_match({f}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+               f"THEN TRY_CAST({f} AS DOUBLE) END")
+        isnull_tok = f"lower({f}) IN ('nan', 'null')"
+        val = f"CASE WHEN {isnull_tok} THEN NULL WHEN coalesce(isfinite({num}), false) THEN {num} END"
+        ok = f"(NOT {present} OR {isnull_tok} OR coalesce(isfinite({num}), false))"
+    else:
+        val = f"CASE WHEN lower({f}) IN ('nan', 'null') THEN NULL ELSE {f} END"
+        ok = "true"
+    return val, ok
+
+
+def _duck_type(c: str) -> str:
+    from clicklens.schema import LOG_COLUMNS
+    from pyspark.sql import types as T
+    t = dict(LOG_COLUMNS)[c]
+    return ("BIGINT" if isinstance(t, T.LongType) else "INTEGER" if isinstance(t, T.IntegerType)
+            else "DOUBLE" if isinstance(t, T.DoubleType) else "VARCHAR")
+
+
+_TOKENS_CTE = r"""
+tok AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN length(regexp_replace(line, '^\s+|\s+$', '', 'g')) > 0
+              THEN regexp_split_to_array(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') END AS fields
+  FROM log_lines),
+hdr AS (
+  SELECT file_name, arg_min(fields, line_no) AS header, min(line_no) AS header_line_no
+  FROM tok WHERE fields IS NOT NULL GROUP BY file_name),
+content AS (
+  SELECT t.*, h.header FROM tok t JOIN hdr h USING (file_name)
+  WHERE t.fields IS NOT NULL AND t.line_no > h.header_line_no AND t.fields <> h.header),
+checked AS (
+  SELECT *, len(fields) = len(header) AS same_count, """ + ",\n         ".join(
+    f"{_parsed_and_ok(c, _duck_type(c))[0]} AS v_{c}, {_parsed_and_ok(c, _duck_type(c))[1]} AS ok_{c}"
+    for c in LOG_COLUMN_NAMES) + """
+  FROM content)"""
+
+_ALL_OK = " AND ".join(f"ok_{c}" for c in LOG_COLUMN_NAMES)
+
+PARSE_CLICK_LOG_LINES_SQL = "WITH " + _TOKENS_CTE + "\nSELECT file_name, line_no, " + ", ".join(
+    f"CAST(v_{c} AS {_duck_type(c)}) AS {c}" for c in LOG_COLUMN_NAMES) + \
+    f"\nFROM checked WHERE same_count AND {_ALL_OK}"
+
+QUARANTINE_BAD_LINES_SQL = "WITH " + _TOKENS_CTE + """
+SELECT CASE WHEN coalesce(list_position(header, 'instance_id'), 0) > 0
+             AND len(fields) >= list_position(header, 'instance_id')
+             AND regexp_full_match(fields[list_position(header, 'instance_id')], '[+-]?[0-9]+')
+            THEN TRY_CAST(fields[list_position(header, 'instance_id')] AS BIGINT) END AS instance_id,
+       file_name, line_no,
+       CASE WHEN NOT same_count THEN 'field_count' ELSE 'bad_value' END AS reason
+FROM checked WHERE NOT (same_count AND """ + _ALL_OK + ")"
+
+UPSERT_LOG_CORRECTIONS_SQL = "WITH " + _TOKENS_CTE + """,
+parsed AS (
+  SELECT file_name, line_no, """ + ", ".join(
+    f"CAST(v_{c} AS {_duck_type(c)}) AS {c}" for c in LOG_COLUMN_NAMES) + f"""
+  FROM checked WHERE same_count AND {_ALL_OK} AND list_contains(header, 'is_trade')),
+winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY instance_id ORDER BY file_name DESC, line_no DESC) AS rn
+    FROM parsed) WHERE rn = 1)
+SELECT {", ".join(LOG_COLUMN_NAMES)} FROM train_log
+WHERE instance_id NOT IN (SELECT instance_id FROM winners WHERE instance_id IS NOT NULL)
+UNION ALL
+SELECT {", ".join(LOG_COLUMN_NAMES)} FROM winners"""
+
+PREPARE_CLICKS_FROM_LINES_SQL = "WITH " + _TOKENS_CTE + """,
+clicks AS (
+  SELECT file_name, line_no, """ + ", ".join(
+    f"CAST(v_{c} AS {_duck_type(c)}) AS {c}" for c in LOG_COLUMN_NAMES) + f""",
+         CAST(floor((CAST(v_context_timestamp AS BIGINT) + 28800) / 86400) AS INTEGER) - 20178 AS day,
+         CAST(floor(((CAST(v_context_timestamp AS BIGINT) + 28800) % 86400) / 3600) AS INTEGER) AS hour
+  FROM checked WHERE same_count AND {_ALL_OK}),
+decoded AS (
+  SELECT * REPLACE (""" + ",\n    ".join(
+    [f"{_decode(c)} AS {c}" for c in _LEVELS] + [f"{_no_nan(c)} AS {c}" for c in _DOUBLES]) + """)
+  FROM clicks),
+prepared AS (""" + _PREPARED_SELECT.replace("SELECT instance_id,", "SELECT file_name, line_no, instance_id,", 1) + """)
+SELECT * EXCLUDE (file_name, line_no), file_name, line_no FROM prepared"""
