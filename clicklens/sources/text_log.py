@@ -54,15 +54,30 @@ def _tokens(line: Column) -> tuple[Column, Column]:
     return trimmed, fields
 
 
-def tokenize(lines: DataFrame) -> DataFrame:
-    """Split every line and attach its file's header fields and header line number."""
-    trimmed, fields = _tokens(F.col("line"))
-    tok = lines.select("file_name", "line_no", "line", fields.alias("fields"))
-    non_empty = tok.where(F.col("fields").isNotNull())
-    headers = non_empty.groupBy("file_name").agg(
+def split_fields(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line, fields)``; ``fields`` is NULL on blank lines."""
+    _, fields = _tokens(F.col("line"))
+    return lines.select("file_name", "line_no", "line", fields.alias("fields"))
+
+
+def file_headers(split: DataFrame) -> DataFrame:
+    """Per file: the first non-empty line's fields (``header``) and its ``header_line_no``."""
+    return split.where(F.col("fields").isNotNull()).groupBy("file_name").agg(
         F.min_by(F.col("fields"), F.col("line_no")).alias("header"),
         F.min("line_no").alias("header_line_no"))
-    return tok.join(headers, "file_name", "left")
+
+
+def tokenize(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Split every line and attach its file's header fields and header line number.
+
+    ``headers`` (``file_name``, ``header``, ``header_line_no``) may come from
+    earlier input, as when lines arrive in several batches; by default each
+    file's header is found among ``lines``.
+    """
+    tok = split_fields(lines)
+    if headers is None:
+        headers = file_headers(tok)
+    return tok.join(headers.select("file_name", "header", "header_line_no"), "file_name", "left")
 
 
 def _is_integer(dtype: T.DataType) -> bool:
@@ -79,7 +94,7 @@ def _number(field: Column, dtype: T.DataType) -> Column | None:
     return None
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every content line with its typed columns, a validity flag and a reason.
 
     Blank lines, header lines and repeated header lines are removed. Columns:
@@ -90,7 +105,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     typed value and check, verdict) so that each parse runs once per field and
     later stages refer to it by name.
     """
-    tok = tokenize(lines)
+    tok = tokenize(lines, headers)
     content = tok.where(
         F.col("fields").isNotNull()
         & (F.col("line_no") > F.col("header_line_no"))
