@@ -26,32 +26,30 @@ QUANTILE_ACCURACY = 10_000
 
 def quantile_cut_points(df: DataFrame, columns: list[str], max_buckets: int = MAX_BUCKETS,
                         rows_per_bucket: int = ROWS_PER_BUCKET,
-                        accuracy: int = QUANTILE_ACCURACY) -> dict[str, list]:
-    """Sorted, distinct cut points per column, from one aggregation pass.
+                        accuracy: int = QUANTILE_ACCURACY, by_rows: bool = False) -> dict[str, list]:
+    """Sorted, distinct cut points per column.
 
-    The bucket count of a column grows with its approximate number of distinct
-    values (``rows_per_bucket`` values per bucket), capped at ``max_buckets``.
+    A first pass sizes each column: its approximate number of distinct values
+    (or, with ``by_rows``, the row count) divided by ``rows_per_bucket`` gives
+    the bucket count, capped at ``max_buckets``. Only columns that need more
+    than one bucket get a second pass for ``buckets - 1`` quantiles.
     """
     if not columns:
         return {}
-    grid = [i / max_buckets for i in range(1, max_buckets)]
-    aggs = []
-    for c in columns:
-        aggs.append(F.approx_count_distinct(c).alias(f"ndv_{c}"))
-        if grid:
-            aggs.append(F.percentile_approx(c, grid, accuracy).alias(f"q_{c}"))
-    row = df.agg(*aggs).first()
-    cuts: dict[str, list] = {}
-    for c in columns:
-        ndv = row[f"ndv_{c}"] or 0
-        buckets = max(1, min(max_buckets, math.ceil(ndv / rows_per_bucket)))
-        qs = list(row[f"q_{c}"] or []) if grid else []
-        if buckets <= 1 or not qs:
-            cuts[c] = []
-            continue
-        step = len(grid) / buckets
-        picked = [qs[min(len(qs) - 1, int(round(step * i)) - 1)] for i in range(1, buckets)]
-        cuts[c] = sorted({v for v in picked if v is not None})
+    if by_rows:
+        n = df.count()
+        sizes = {c: n for c in columns}
+    else:
+        row = df.agg(*[F.approx_count_distinct(c, 0.05).alias(f"ndv_{c}") for c in columns]).first()
+        sizes = {c: row[f"ndv_{c}"] or 0 for c in columns}
+    buckets = {c: max(1, min(max_buckets, math.ceil(n / rows_per_bucket))) for c, n in sizes.items()}
+    cuts: dict[str, list] = {c: [] for c in columns}
+    wide = [c for c in columns if buckets[c] > 1]
+    if wide:
+        row = df.agg(*[F.percentile_approx(c, [i / buckets[c] for i in range(1, buckets[c])], accuracy)
+                       .alias(f"q_{c}") for c in wide]).first()
+        for c in wide:
+            cuts[c] = sorted({v for v in (row[f"q_{c}"] or []) if v is not None})
     return cuts
 
 
@@ -81,9 +79,15 @@ def dense_code_dictionary(values: DataFrame, value_col: str, cuts: list,
     """Map each distinct non-NULL value of ``value_col`` to its zero-based ascending rank.
 
     ``values`` may hold repeats; they are removed first (with partial
-    aggregation, so a hot value costs no more than any other).
+    aggregation, so a hot value costs no more than any other). Without cut
+    points the column is known to fit one bucket, and a single ranked window
+    over its distinct values does the job.
     """
     distinct = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
+    if not cuts:
+        return distinct.select(
+            F.col(value_col),
+            (F.row_number().over(Window.orderBy(value_col)) - 1).cast("long").alias(code_col))
     b = distinct.withColumn("_bucket", bucket_of(F.col(value_col), cuts))
     local = b.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(value_col)) - 1)
@@ -99,20 +103,22 @@ def global_rank(df: DataFrame, order: list[str], name: str = "rank", dense: bool
     """Append ``name`` = 1 + number of rows ordered strictly before the row.
 
     Rows equal in every ``order`` column share a rank. Buckets are cut on the
-    first order column, so rows tied on it stay in one bucket. With
-    ``dense=True`` the rank counts distinct earlier values instead of rows.
+    first order column and sized by rows, so rows tied on that column stay in
+    one bucket. With ``dense=True`` the rank counts distinct earlier values
+    instead of rows.
     """
     first = order[0]
     if cuts is None:
-        cuts = quantile_cut_points(df, [first], max_buckets, rows_per_bucket)[first]
+        cuts = quantile_cut_points(df, [first], max_buckets, rows_per_bucket, by_rows=True)[first]
+    fn = F.dense_rank() if dense else F.rank()
+    if not cuts:
+        return df.withColumn(name, fn.over(Window.orderBy(*order)).cast("long"))
     b = df.withColumn("_bucket", bucket_of(F.col(first), cuts))
-    w = Window.partitionBy("_bucket").orderBy(*order)
+    local = b.withColumn("_local", fn.over(Window.partitionBy("_bucket").orderBy(*order)))
     if dense:
-        local = b.withColumn("_local", F.dense_rank().over(w))
         counts = b.select("_bucket", *order).distinct().groupBy("_bucket") \
             .agg(F.count(F.lit(1)).alias("_n"))
     else:
-        local = b.withColumn("_local", F.rank().over(w))
         counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offs = _offsets(counts, "_bucket", "_n")
     return (local.join(F.broadcast(offs), "_bucket")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clicklens.functions import time as tfn
 from clicklens.functions.levels import decode_levels, nan_to_null
 from clicklens.operators import groups, history, sequence
-from clicklens.operators.encode import apply_id_dictionaries, fit_id_dictionaries
+from clicklens.operators.encode import apply_id_dictionaries, fit_dictionaries, fit_id_dictionaries
 from clicklens.operators.history import target_day_rows
 from clicklens.schema import (
     BRAND_COLUMN, DENSE_ID_COLUMNS, DISTINCT_PAIRS, DOUBLE_COLUMNS, HISTORY_GAPS, K5, K9,
@@ -74,7 +74,7 @@ def id_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five id columns of every click replaced by dense codes fitted on all logs."""
     c = read_click_logs(spark, data_dir).select("instance_id", *DENSE_ID_COLUMNS)
-    dicts = fit_id_dictionaries(c, DENSE_ID_COLUMNS, [])
+    dicts = fit_dictionaries(c, DENSE_ID_COLUMNS, [])
     return apply_id_dictionaries(c, dicts, DENSE_ID_COLUMNS) \
         .select("instance_id", "item_id", "item_city_id", "user_id", "context_id", "shop_id")
 
@@ -82,7 +82,7 @@ def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_brand_keep_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense brand codes that keep -1 as the unknown brand."""
     c = read_click_logs(spark, data_dir).select("instance_id", BRAND_COLUMN)
-    dicts = fit_id_dictionaries(c, [], [BRAND_COLUMN])
+    dicts = fit_dictionaries(c, [], [BRAND_COLUMN])
     return apply_id_dictionaries(c, dicts, [BRAND_COLUMN])
 
 

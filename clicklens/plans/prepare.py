@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from clicklens.functions.levels import decode_levels, nan_to_null
 from clicklens.functions.time import with_day_hour
-from clicklens.operators.encode import apply_id_dictionaries, fit_id_dictionaries
+from clicklens.operators.encode import apply_id_dictionaries, fit_dictionaries
 from clicklens.schema import BRAND_COLUMN, DENSE_ID_COLUMNS, DOUBLE_COLUMNS, LIST_COLUMNS, LOG_COLUMN_NAMES
 
 PREPARED_COLUMNS = [c for c in LOG_COLUMN_NAMES if c not in LIST_COLUMNS] + ["day", "hour"]
 
 
-def prepare_clicks(clicks: DataFrame, dictionaries: DataFrame | None = None,
+def prepare_clicks(clicks: DataFrame, dictionaries: DataFrame | dict[str, DataFrame] | None = None,
                    keep_columns: list[str] | None = None) -> DataFrame:
     """Prepare unioned clicks; fits the id dictionaries on ``clicks`` unless given.
 
@@ -29,7 +29,7 @@ def prepare_clicks(clicks: DataFrame, dictionaries: DataFrame | None = None,
     """
     base = clicks.drop(*[c for c in LIST_COLUMNS if c in clicks.columns])
     if dictionaries is None:
-        dictionaries = fit_id_dictionaries(base)
+        dictionaries = fit_dictionaries(base)
     encoded = apply_id_dictionaries(base, dictionaries, DENSE_ID_COLUMNS + [BRAND_COLUMN])
     decoded = nan_to_null(decode_levels(encoded), DOUBLE_COLUMNS)
     timed = with_day_hour(decoded)
