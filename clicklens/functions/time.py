@@ -75,3 +75,17 @@ def with_day_hour(df, t: str = "context_timestamp", offset_seconds: int = LOCAL_
         "day": day_index(t, offset_seconds, anchor_epoch_day),
         "hour": local_hour(t, offset_seconds),
     })
+
+
+def day_range_predicate(t: str | Column, first_day: int, last_day: int,
+                        offset_seconds: int = LOCAL_OFFSET_SECONDS,
+                        anchor_epoch_day: int = ANCHOR_EPOCH_DAY) -> Column:
+    """``first_day <= day_index(t) <= last_day`` as a plain range on the raw epoch second.
+
+    It states the same condition as a filter on :func:`day_index`, but on the
+    stored column, so Parquet scans can push it down and skip row groups.
+    """
+    lo = (anchor_epoch_day + first_day) * SECONDS_PER_DAY - offset_seconds
+    hi = (anchor_epoch_day + last_day + 1) * SECONDS_PER_DAY - offset_seconds
+    col = _col(t)
+    return (col >= F.lit(lo)) & (col < F.lit(hi))

@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicklens.functions.time import day_range_predicate
 from clicklens.schema import (
-    DISTINCT_PAIRS, HISTORY_GAPS, K9, LABEL, RAW_KEY_COLUMNS, STAT_PAIRS, TARGET_DAY, key_name,
+    DISTINCT_PAIRS, HISTORY_GAPS, K9, LABEL, RAW_KEY_COLUMNS, STAT_PAIRS, TARGET_DAY, TIME, key_name,
     key_set_label,
 )
 
@@ -34,14 +35,27 @@ def conver_name(keys, gap: int) -> str:
     return f"{key_name(keys)}_{gap}_conver"
 
 
+def days_between(df: DataFrame, first_day: int, last_day: int, day: str = "day") -> DataFrame:
+    """Clicks with ``first_day <= day <= last_day``.
+
+    On a day-partitioned table this prunes partitions. When the table also has
+    the raw click time, the same range is stated on it, so a scan of raw logs
+    skips row groups outside the days.
+    """
+    cond = F.col(day).between(first_day, last_day)
+    if TIME in df.columns:
+        cond = cond & day_range_predicate(TIME, first_day, last_day)
+    return df.where(cond)
+
+
 def history_slice(df: DataFrame, target_day: int, gap: int, day: str = "day") -> DataFrame:
     """Clicks of the ``gap`` days before ``target_day``; the target day is excluded."""
-    return df.where(F.col(day).between(target_day - gap, target_day - 1))
+    return days_between(df, target_day - gap, target_day - 1, day)
 
 
 def target_day_rows(df: DataFrame, target_day: int = TARGET_DAY, day: str = "day") -> DataFrame:
     """Clicks of one day; on a day-partitioned table this prunes to one partition."""
-    return df.where(F.col(day) == target_day)
+    return days_between(df, target_day, target_day, day)
 
 
 def daily_key_activity(clicks: DataFrame, key_sets: list[list[str]] | None = None,

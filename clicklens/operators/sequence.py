@@ -91,3 +91,87 @@ def time_rank(df: DataFrame, t: str = TIME, tie: str = "instance_id", name: str
     """
     from clicklens.operators.ranking import global_rank
     return global_rank(df, [t, tie], name=name, dense=False)
+
+
+# ---- skew-safe form ------------------------------------------------------------
+
+HOT_GROUP_ROWS = 5_000_000
+MAX_SLICES = 1024
+
+
+def add_sequence_features_skew_safe(df: DataFrame, key_sets: list[list[str]], order: list[str] | None = None,
+                                    features: tuple[str, ...] = ALL_FEATURES, t: str = TIME,
+                                    dtype: str = "long", hot_rows: int = HOT_GROUP_ROWS,
+                                    max_slices: int = MAX_SLICES) -> DataFrame:
+    """:func:`add_sequence_features` that never puts one huge group into one task.
+
+    Every key set must contain the first key of ``key_sets[0]`` (the user for
+    the default sets). Values of that key with more than ``hot_rows`` rows are
+    hot. There are at most ``rows / hot_rows`` of them, so the hot-key table is
+    broadcast. Rows of other keys take the plain window plan (one exchange on
+    the leading key). Rows of hot keys are cut into time slices at row
+    quantiles. Each (group, slice) piece is windowed on its own. Per-piece
+    summaries (row count, first and last time) are ordered per group to give
+    each piece its row offset and its neighbours across slice borders. All
+    slices of one timestamp fall in the same slice, so tie order is kept, and
+    the results equal the plain plan exactly.
+    """
+    order = list(order or SEQUENCE_ORDER)
+    if order[0] != t:
+        order = [t] + [c for c in order if c != t]
+    lead_key = key_sets[0][0]
+    if any(lead_key not in ks for ks in key_sets):
+        return add_sequence_features(df, key_sets, order, features, t, dtype)
+    hot = df.groupBy(lead_key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows) \
+        .select(lead_key)
+    normal = df.join(F.broadcast(hot), lead_key, "left_anti").select(*df.columns)
+    heavy = df.join(F.broadcast(hot), lead_key, "left_semi").select(*df.columns)
+    plain = add_sequence_features(normal, key_sets, order, features, t, dtype)
+    split = _sliced_sequence_features(heavy, key_sets, order, features, t, dtype, hot_rows, max_slices)
+    return plain.unionByName(split.select(*plain.columns))
+
+
+def _sliced_sequence_features(rows: DataFrame, key_sets, order, features, t, dtype, rows_per_slice,
+                              max_slices) -> DataFrame:
+    from clicklens.operators.ranking import bucket_of, quantile_cut_points
+
+    cuts = quantile_cut_points(rows, [t], max_slices, max(1, rows_per_slice // 4), by_rows=True)[t]
+    out = rows.withColumn("_slice", bucket_of(F.col(t), cuts))
+    base_cols = rows.columns
+    for keys in key_sets:
+        piece = [*keys, "_slice"]
+        w = Window.partitionBy(*piece).orderBy(*order)
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        local = out.withColumns({
+            "_pos": F.row_number().over(w) - 1,
+            "_prev_t": F.lag(t).over(w),
+            "_next_t": F.lead(t).over(w),
+            "_first_t": F.first(t).over(whole),
+            "_last_t": F.last(t).over(whole),
+            "_n": F.count(F.lit(1)).over(whole),
+        })
+        pieces = local.groupBy(*piece).agg(
+            F.first("_n").alias("_pn"), F.first("_first_t").alias("_pf"), F.first("_last_t").alias("_pl"))
+        pw = Window.partitionBy(*keys).orderBy("_slice")
+        pall = pw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        pieces = pieces.select(
+            *piece,
+            F.coalesce(F.sum("_pn").over(pw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+            F.lag("_pl").over(pw).alias("_before_t"),
+            F.lead("_pf").over(pw).alias("_after_t"),
+            F.sum("_pn").over(pall).alias("_total"))
+        joined = local.join(pieces, piece)
+        ok = _keys_present(keys)
+        cols = {}
+        for feat in features:
+            if feat == NEXT:
+                cols[next_name(keys)] = F.when(ok, F.coalesce(F.col("_next_t"), F.col("_after_t")) - F.col(t))
+            elif feat == PREV:
+                cols[prev_name(keys)] = F.when(ok, F.col(t) - F.coalesce(F.col("_prev_t"), F.col("_before_t")))
+            elif feat == CUMCOUNT:
+                cols[cumcount_name(keys, t)] = F.when(ok, F.col("_pos") + F.col("_off"))
+            elif feat == COUNT:
+                cols[count_name(keys)] = F.when(ok, F.col("_total"))
+        kept = [c for c in out.columns if c not in ("_pos", "_prev_t", "_next_t", "_first_t", "_last_t", "_n")]
+        out = joined.select(*kept, *[v.cast(dtype).alias(k) for k, v in cols.items()])
+    return out.select(*base_cols, *[c for c in out.columns if c not in base_cols and c != "_slice"])

@@ -105,8 +105,9 @@ def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sequence(spark, data_dir, features, order=None):
     d = _day7(spark, data_dir)
-    cols = sequence.sequence_columns(K5, order, features)
-    return d.select(*ROW_IDS, *[v.alias(k) for k, v in cols.items()])
+    out = sequence.add_sequence_features_skew_safe(d, K5, order, features)
+    added = [c for c in out.columns if c not in d.columns]
+    return out.select(*ROW_IDS, *added)
 
 
 def next_event_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +133,11 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_features_k5(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 20 same-day sequence features of the five user-based key sets."""
     d = _day7(spark, data_dir)
-    cols = sequence.sequence_columns(K5, None, sequence.ALL_FEATURES)
+    out = sequence.add_sequence_features_skew_safe(d, K5, None, sequence.ALL_FEATURES)
     names = [sequence.next_name(k) for k in K5] + [sequence.prev_name(k) for k in K5]
     for k in K5:
         names += [sequence.cumcount_name(k), sequence.count_name(k)]
-    return d.select(*ROW_IDS, *[cols[n].alias(n) for n in names])
+    return out.select(*ROW_IDS, *names)
 
 
 # ---- history counts --------------------------------------------------------
@@ -151,7 +152,7 @@ def _history_counts(spark, data_dir, gaps=HISTORY_GAPS, key_sets=None):
     clicks = read_clicks_with_time(spark, data_dir)
     rows = target_day_rows(clicks, TARGET_DAY).select(*ROW_IDS)
     activity = history.daily_key_activity(
-        clicks.where(F.col("day").between(TARGET_DAY - max(gaps), TARGET_DAY - 1)), key_sets)
+        history.days_between(clicks, TARGET_DAY - max(gaps), TARGET_DAY - 1), key_sets)
     counts = history.history_counts(activity, TARGET_DAY, gaps)
     return history.attach_history_counts(rows, counts, key_sets, gaps)
 
@@ -178,13 +179,13 @@ def user_click_history_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target-day click: the user's neighbouring gaps, position, day count and history."""
     clicks = read_clicks_with_time(spark, data_dir)
     users = [["user_id"]]
-    rows = target_day_rows(clicks, TARGET_DAY)
-    seq = sequence.sequence_columns(
-        users, ["context_timestamp", "instance_id", "item_id", "shop_id", "context_id"],
+    rows = target_day_rows(clicks, TARGET_DAY).select(
+        "instance_id", "user_id", "item_id", "shop_id", "context_id", "context_timestamp")
+    rows = sequence.add_sequence_features_skew_safe(
+        rows, users, ["context_timestamp", "instance_id", "item_id", "shop_id", "context_id"],
         sequence.ALL_FEATURES)
-    rows = rows.select("instance_id", "user_id", *[v.alias(k) for k, v in seq.items()])
     activity = history.daily_key_activity(
-        clicks.where(F.col("day").between(TARGET_DAY - max(HISTORY_GAPS), TARGET_DAY - 1)), users)
+        history.days_between(clicks, TARGET_DAY - max(HISTORY_GAPS), TARGET_DAY - 1), users)
     counts = history.history_counts(activity, TARGET_DAY, HISTORY_GAPS)
     out = history.attach_history_counts(rows, counts, users, HISTORY_GAPS)
     return out.select("instance_id", "user_id", "user_id_prevQuery", "user_id_nextQuery",

@@ -142,7 +142,7 @@ def stream_attach_history(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "stream_attach_history")
     clicks = with_day_hour(read_click_logs(spark, data_dir))
     activity = history.daily_key_activity(
-        clicks.where(F.col("day").between(TARGET_DAY - max(HISTORY_GAPS), TARGET_DAY - 1)), K9)
+        history.days_between(clicks, TARGET_DAY - max(HISTORY_GAPS), TARGET_DAY - 1), K9)
     counts = history.history_counts(activity, TARGET_DAY, HISTORY_GAPS)
     stream = click_stream(spark, data_dir, ("test_log_a", "test_log_b")) \
         .select("instance_id", *RAW_KEY_COLUMNS)
