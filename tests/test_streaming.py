@@ -31,3 +31,12 @@ def test_watermarked_hours_are_subset_of_all_hours(spark, sf001):
     missing = closed.join(everything, ["shop_id", "day", "hour", "clicks", "conversions"], "left_anti")
     assert missing.count() == 0
     assert closed.count() > 0
+
+
+def test_arrival_scores_cover_every_streamed_click(spark, sf0001):
+    from clicklens.plans import model as M
+    from clicklens.streaming.scoring import stream_score_arrivals
+    out = stream_score_arrivals(spark, sf0001, M.BoostingParams(rounds=5, step_size=0.3))
+    n_logs = sum(spark.read.parquet(f"{sf0001}/{t}.parquet").count() for t in ("test_log_a", "test_log_b"))
+    assert out.count() == n_logs
+    assert out.where("predicted_score is null or predicted_score < 0 or predicted_score > 1").count() == 0
