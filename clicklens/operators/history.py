@@ -17,7 +17,7 @@ measured size is small and splits hot keys of a shuffled join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.time import day_range_predicate
@@ -217,3 +217,51 @@ def attach_history_stats(rows: DataFrame, history: DataFrame, gap: int = 7,
         side = history.where(F.col(k).isNotNull()).groupBy(F.col(k).alias(f"_h_{k}")).agg(*aggs)
         out = out.join(side, out[k] == side[f"_h_{k}"], "left").drop(f"_h_{k}")
     return out
+
+
+HOT_KEY_ROWS = 5_000_000
+
+
+def attach_history_counts_shared(rows: DataFrame, counts: DataFrame,
+                                 key_sets: list[list[str]] | None = None,
+                                 gaps: tuple[int, ...] = HISTORY_GAPS, lead_key: str = "user_id",
+                                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """:func:`attach_history_counts` with one exchange for all key sets that contain ``lead_key``.
+
+    The rows and the history counts of those sets are unioned and each count
+    is spread over its group with an unordered window. Every window is
+    partitioned by a superset of ``lead_key``, so one hash exchange on
+    ``lead_key`` serves them all, instead of one shuffle of the rows per join.
+    Values of ``lead_key`` with more than ``hot_rows`` rows take the join
+    path, where adaptive execution splits the skewed partitions. There are at
+    most ``rows / hot_rows`` of them, so their table is broadcast. Key sets
+    without ``lead_key`` are joined; their history side is usually small
+    enough for adaptive execution to broadcast.
+    """
+    key_sets = [list(k) for k in (key_sets or K9)]
+    lead_sets = [ks for ks in key_sets if lead_key in ks]
+    other_sets = [ks for ks in key_sets if lead_key not in ks]
+    if not lead_sets:
+        return attach_history_counts(rows, counts, key_sets, gaps)
+    hot = rows.groupBy(lead_key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows) \
+        .select(lead_key)
+    normal = rows.join(F.broadcast(hot), lead_key, "left_anti").select(*rows.columns)
+    heavy = rows.join(F.broadcast(hot), lead_key, "left_semi").select(*rows.columns)
+
+    merged = normal.withColumn("_is_row", F.lit(True))
+    spread = {}
+    for ks in lead_sets:
+        names = [query_name(ks, g) for g in gaps] + [conver_name(ks, g) for g in gaps]
+        side = counts.where(F.col("key_set") == key_set_label(ks)).select(
+            *[F.col(k) for k in ks],
+            *[F.col(f"q{g}").alias(query_name(ks, g)) for g in gaps],
+            *[F.col(f"c{g}").alias(conver_name(ks, g)) for g in gaps],
+            F.lit(False).alias("_is_row"))
+        merged = merged.unionByName(side, allowMissingColumns=True)
+        w = Window.partitionBy(*ks)
+        for n in names:
+            spread[n] = F.max(F.col(n)).over(w)
+    lead_out = merged.withColumns(spread).where(F.col("_is_row")).drop("_is_row")
+    heavy_out = attach_history_counts(heavy, counts, lead_sets, gaps)
+    out = lead_out.unionByName(heavy_out.select(*lead_out.columns))
+    return attach_history_counts(out, counts, other_sets, gaps) if other_sets else out

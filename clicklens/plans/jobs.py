@@ -153,8 +153,8 @@ def _history_counts(spark, data_dir, gaps=HISTORY_GAPS, key_sets=None):
     rows = target_day_rows(clicks, TARGET_DAY).select(*ROW_IDS)
     activity = history.daily_key_activity(
         history.days_between(clicks, TARGET_DAY - max(gaps), TARGET_DAY - 1), key_sets)
-    counts = history.history_counts(activity, TARGET_DAY, gaps)
-    return history.attach_history_counts(rows, counts, key_sets, gaps)
+    counts = history.history_counts(activity, TARGET_DAY, gaps).checkpoint()
+    return history.attach_history_counts_shared(rows, counts, key_sets, gaps)
 
 
 def history_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def user_click_history_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = history.daily_key_activity(
         history.days_between(clicks, TARGET_DAY - max(HISTORY_GAPS), TARGET_DAY - 1), users)
     counts = history.history_counts(activity, TARGET_DAY, HISTORY_GAPS)
-    out = history.attach_history_counts(rows, counts, users, HISTORY_GAPS)
+    out = history.attach_history_counts_shared(rows, counts, users, HISTORY_GAPS)
     return out.select("instance_id", "user_id", "user_id_prevQuery", "user_id_nextQuery",
                       "user_id_by_context_timestamp_cumcount", "user_idcount",
                       "user_id_2_query", "user_id_2_conver", "user_id_7_query", "user_id_7_conver")

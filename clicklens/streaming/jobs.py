@@ -143,7 +143,8 @@ def stream_attach_history(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = with_day_hour(read_click_logs(spark, data_dir))
     activity = history.daily_key_activity(
         history.days_between(clicks, TARGET_DAY - max(HISTORY_GAPS), TARGET_DAY - 1), K9)
-    counts = history.history_counts(activity, TARGET_DAY, HISTORY_GAPS)
+    # The static side is read by every micro-batch and every key set: materialise it once.
+    counts = history.history_counts(activity, TARGET_DAY, HISTORY_GAPS).checkpoint()
     stream = click_stream(spark, data_dir, ("test_log_a", "test_log_b")) \
         .select("instance_id", *RAW_KEY_COLUMNS)
     attached = history.attach_history_counts(stream, counts, K9, HISTORY_GAPS)

@@ -50,3 +50,20 @@ def test_reload_reads_one_day_partition(spark, sf0001):
 def test_no_python_in_plans(spark, sf0001, job):
     plan = plan_of(job(spark, sf0001))
     assert not any(n in plan for n in PYTHON_NODES)
+
+
+def test_user_keyed_history_shares_one_exchange(spark, sf001):
+    from clicklens.operators import history
+    from clicklens.schema import K9
+    clicks = read_clicks_with_time(spark, sf001)
+    rows = history.target_day_rows(clicks, 7).select("instance_id", "user_id", "item_id", "shop_id", "item_brand_id")
+    counts = history.history_counts(history.daily_key_activity(history.days_between(clicks, 0, 6), K9), 7, (2, 7))
+    plan = plan_of(history.attach_history_counts_shared(rows, counts.checkpoint(), K9, (2, 7)))
+    windows = re.findall(r"\bWindow \[[^\n]*windowspecdefinition\((user_id#\d+L)", plan)
+    assert len(windows) == 5
+    # The five windows sit on one exchange of the union of rows and history counts.
+    window_block = plan[plan.index("Window ["):]
+    first_exchange = window_block.index("Exchange hashpartitioning(")
+    assert window_block[first_exchange:].startswith("Exchange hashpartitioning(user_id#")
+    between = window_block[:first_exchange]
+    assert between.count("Exchange") == 0
