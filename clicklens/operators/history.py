@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.time import day_range_predicate
+from clicklens.operators.skew import hot_keys, is_hot
 from clicklens.schema import (
     DISTINCT_PAIRS, HISTORY_GAPS, K9, LABEL, RAW_KEY_COLUMNS, STAT_PAIRS, TARGET_DAY, TIME, key_name,
     key_set_label,
@@ -234,7 +235,8 @@ def attach_history_counts_shared(rows: DataFrame, counts: DataFrame,
     ``lead_key`` serves them all, instead of one shuffle of the rows per join.
     Values of ``lead_key`` with more than ``hot_rows`` rows take the join
     path, where adaptive execution splits the skewed partitions. There are at
-    most ``rows / hot_rows`` of them, so their table is broadcast. Key sets
+    most ``rows / hot_rows`` of them, so they are collected first and the join
+    path is planned only when there are any. Key sets
     without ``lead_key`` are joined; their history side is usually small
     enough for adaptive execution to broadcast.
     """
@@ -243,10 +245,8 @@ def attach_history_counts_shared(rows: DataFrame, counts: DataFrame,
     other_sets = [ks for ks in key_sets if lead_key not in ks]
     if not lead_sets:
         return attach_history_counts(rows, counts, key_sets, gaps)
-    hot = rows.groupBy(lead_key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows) \
-        .select(lead_key)
-    normal = rows.join(F.broadcast(hot), lead_key, "left_anti").select(*rows.columns)
-    heavy = rows.join(F.broadcast(hot), lead_key, "left_semi").select(*rows.columns)
+    hot = hot_keys(rows, lead_key, hot_rows)
+    normal = rows.where(~is_hot(lead_key, hot) | F.col(lead_key).isNull()) if hot else rows
 
     merged = normal.withColumn("_is_row", F.lit(True))
     spread = {}
@@ -261,7 +261,8 @@ def attach_history_counts_shared(rows: DataFrame, counts: DataFrame,
         w = Window.partitionBy(*ks)
         for n in names:
             spread[n] = F.max(F.col(n)).over(w)
-    lead_out = merged.withColumns(spread).where(F.col("_is_row")).drop("_is_row")
-    heavy_out = attach_history_counts(heavy, counts, lead_sets, gaps)
-    out = lead_out.unionByName(heavy_out.select(*lead_out.columns))
+    out = merged.withColumns(spread).where(F.col("_is_row")).drop("_is_row")
+    if hot:
+        heavy_out = attach_history_counts(rows.where(is_hot(lead_key, hot)), counts, lead_sets, gaps)
+        out = out.unionByName(heavy_out.select(*out.columns))
     return attach_history_counts(out, counts, other_sets, gaps) if other_sets else out

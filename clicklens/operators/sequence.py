@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.operators.skew import hot_keys, is_hot
 from clicklens.schema import SEQUENCE_ORDER, TIME, key_name
 
 NEXT, PREV, CUMCOUNT, COUNT = "next", "prev", "cumcount", "count"
@@ -107,9 +108,10 @@ def add_sequence_features_skew_safe(df: DataFrame, key_sets: list[list[str]], or
 
     Every key set must contain the first key of ``key_sets[0]`` (the user for
     the default sets). Values of that key with more than ``hot_rows`` rows are
-    hot. There are at most ``rows / hot_rows`` of them, so the hot-key table is
-    broadcast. Rows of other keys take the plain window plan (one exchange on
-    the leading key). Rows of hot keys are cut into time slices at row
+    hot. There are at most ``rows / hot_rows`` of them, so they are collected
+    first (see :mod:`clicklens.operators.skew`); without hot values the plain
+    plan is used as is. Rows of other keys take the plain window plan (one
+    exchange on the leading key). Rows of hot keys are cut into time slices at row
     quantiles. Each (group, slice) piece is windowed on its own. Per-piece
     summaries (row count, first and last time) are ordered per group to give
     each piece its row offset and its neighbours across slice borders. All
@@ -122,10 +124,11 @@ def add_sequence_features_skew_safe(df: DataFrame, key_sets: list[list[str]], or
     lead_key = key_sets[0][0]
     if any(lead_key not in ks for ks in key_sets):
         return add_sequence_features(df, key_sets, order, features, t, dtype)
-    hot = df.groupBy(lead_key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows) \
-        .select(lead_key)
-    normal = df.join(F.broadcast(hot), lead_key, "left_anti").select(*df.columns)
-    heavy = df.join(F.broadcast(hot), lead_key, "left_semi").select(*df.columns)
+    hot = hot_keys(df, lead_key, hot_rows)
+    if not hot:
+        return add_sequence_features(df, key_sets, order, features, t, dtype)
+    normal = df.where(~is_hot(lead_key, hot) | F.col(lead_key).isNull())
+    heavy = df.where(is_hot(lead_key, hot))
     plain = add_sequence_features(normal, key_sets, order, features, t, dtype)
     split = _sliced_sequence_features(heavy, key_sets, order, features, t, dtype, hot_rows, max_slices)
     return plain.unionByName(split.select(*plain.columns))

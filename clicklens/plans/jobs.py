@@ -334,20 +334,18 @@ def submission_file(spark: SparkSession, data_dir: str, run_id: str = "gbt_tuned
 
 # ---- feature table checks --------------------------------------------------
 
-def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    from clicklens.plans.features import build_feature_table
-    from clicklens.plans.prepare import prepare_clicks as prepare
-    return build_feature_table(prepare(read_click_logs(spark, data_dir)))
-
-
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 77 model feature columns of the target-day feature table."""
-    from clicklens.plans.features import feature_columns as names
-    ft = _feature_table(spark, data_dir)
+    """The 77 model feature columns of the target-day feature table (from its schema)."""
+    from clicklens.plans.features import build_feature_table, feature_columns as names
+    from clicklens.plans.prepare import prepare_clicks as prepare
+    ft = build_feature_table(prepare(read_click_logs(spark, data_dir)))
     return spark.createDataFrame([(n,) for n in names(ft)], "feature string")
 
 
 def feature_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maximum of every engineered feature of the target-day feature table."""
+    """Maximum of every engineered feature of the stored target-day feature table."""
+    from clicklens.plans.conversion import stored_feature_table
     from clicklens.plans.features import engineered_feature_names
-    return groups.feature_max(_feature_table(spark, data_dir), engineered_feature_names())
+    from clicklens.session import new_run_dir
+    ft = stored_feature_table(spark, data_dir, new_run_dir(spark, "feature_max"))
+    return groups.feature_max(ft, engineered_feature_names())
