@@ -396,3 +396,14 @@ decoded AS (
   FROM clicks),
 prepared AS (""" + _PREPARED_SELECT.replace("SELECT instance_id,", "SELECT file_name, line_no, instance_id,", 1) + """)
 SELECT * EXCLUDE (file_name, line_no), file_name, line_no FROM prepared"""
+
+
+def _feature_names() -> list[str]:
+    from clicklens.plans.features import engineered_feature_names
+    from clicklens.plans.prepare import PREPARED_COLUMNS
+    from clicklens.schema import NON_FEATURE_COLUMNS
+    return [c for c in PREPARED_COLUMNS if c not in NON_FEATURE_COLUMNS] + engineered_feature_names()
+
+
+# The 21 prepared columns that are features, then the 56 engineered ones.
+FEATURE_COLUMNS_SQL = "SELECT unnest([" + ", ".join(f"'{c}'" for c in _feature_names()) + "]) AS feature"

@@ -87,7 +87,13 @@ def key_day_counter_stream(clicks: DataFrame, key_sets: list[list[str]] | None =
         F.sum(F.coalesce(F.col("is_trade").cast("long"), F.lit(0))).cast("long").alias("conversions"))
 
 
-def _counters(spark: SparkSession, stream: DataFrame, keys: list[str], folder: str) -> DataFrame:
+def running_counters(spark: SparkSession, stream: DataFrame, keys: list[str], folder: str) -> DataFrame:
+    """Run an update-mode counting stream into ``folder``; return each key's latest totals.
+
+    Progress and aggregation state live in ``folder``'s checkpoint, so calling
+    this again with the same folder after a stop continues from there: rows
+    already counted are neither lost nor counted twice.
+    """
     sink = CommittedBatchSink(spark, join_path(folder, "updates"))
     run_until_caught_up(stream, sink.write, join_path(folder, "checkpoint"), "update")
     return latest_per_key(sink.read(), keys, ["clicks", "conversions"])
@@ -97,7 +103,7 @@ def stream_key_day_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily click and purchase counters per K9 key, kept as the training log streams in."""
     folder = new_run_dir(spark, "stream_key_day_counters")
     stream = key_day_counter_stream(click_stream(spark, data_dir, ("train_log",)))
-    out = _counters(spark, stream, ["key_set", *RAW_KEY_COLUMNS, "day"], folder)
+    out = running_counters(spark, stream, ["key_set", *RAW_KEY_COLUMNS, "day"], folder)
     return out.select("key_set", *RAW_KEY_COLUMNS, F.col("day").cast("int"), "clicks", "conversions")
 
 
@@ -108,7 +114,7 @@ def stream_hourly_shop_activity(spark: SparkSession, data_dir: str) -> DataFrame
     stream = clicks.groupBy("shop_id", "day", "hour").agg(
         F.count(F.lit(1)).cast("long").alias("clicks"),
         F.sum(F.coalesce(F.col("is_trade").cast("long"), F.lit(0))).cast("long").alias("conversions"))
-    out = _counters(spark, stream, ["shop_id", "day", "hour"], folder)
+    out = running_counters(spark, stream, ["shop_id", "day", "hour"], folder)
     return out.select("shop_id", F.col("day").cast("int"), F.col("hour").cast("int"), "clicks", "conversions")
 
 

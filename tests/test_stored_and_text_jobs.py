@@ -19,6 +19,7 @@ CASES = [
     ("quarantine_bad_lines", deliveries.quarantine_bad_lines, ref.QUARANTINE_BAD_LINES_SQL),
     ("upsert_log_corrections", deliveries.upsert_log_corrections, ref.UPSERT_LOG_CORRECTIONS_SQL),
     ("prepare_clicks_from_lines", deliveries.prepare_clicks_from_lines, ref.PREPARE_CLICKS_FROM_LINES_SQL),
+    ("feature_columns", jobs.feature_columns, ref.FEATURE_COLUMNS_SQL),
 ]
 
 
