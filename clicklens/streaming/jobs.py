@@ -163,21 +163,31 @@ def stream_attach_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- order-dependent features recomputed for touched groups -----------------
 
+GROUP_BUCKETS = 64
+
+
 def _regroup_features(spark: SparkSession, stream: DataFrame, folder: str, group: list[str],
-                      compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                      compute: Callable[[DataFrame], DataFrame], buckets: int = GROUP_BUCKETS) -> DataFrame:
     """Append each batch's rows; recompute ``compute`` for the groups the batch touched.
 
-    The final view holds, for every group, the rows written by the latest batch
-    that touched it, so a late row's effect on later rows of its group is kept.
+    Stored rows are partitioned by a hash bucket of the group key, so a batch
+    reads back only the buckets it touched (at most ``buckets`` bucket ids reach
+    the driver) and only batches up to its own. The final view holds, for every
+    group, the rows written by the latest batch that touched it, so a late row's
+    effect on later rows of its group is kept.
     """
-    rows = CommittedBatchSink(spark, join_path(folder, "rows"))
+    rows = CommittedBatchSink(spark, join_path(folder, "rows"), partition_by=["_bucket"])
     feats = CommittedBatchSink(spark, join_path(folder, "features"))
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in group]), F.lit(buckets)).cast("int")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows.write(batch, batch_id)
+        keyed = batch.withColumn("_bucket", bucket)
+        rows.write(keyed, batch_id)
         if feats.is_committed(batch_id):
             return
-        seen = rows.read().where(F.col("batch_id") <= batch_id).drop("batch_id")
+        touched_buckets = [r[0] for r in keyed.select("_bucket").distinct().collect()]
+        seen = rows.read(upto=batch_id).where(F.col("_bucket").isin(touched_buckets)) \
+            .drop("batch_id", "_bucket")
         touched = batch.select(*group).distinct()
         regrouped = seen.join(touched, group, "left_semi")
         feats.write(compute(regrouped), batch_id)
@@ -189,10 +199,13 @@ def _regroup_features(spark: SparkSession, stream: DataFrame, folder: str, group
     return written.join(latest, group).where(F.col("batch_id") == F.col("_latest")).select(*columns)
 
 
-def stream_user_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seconds since the user's previous click that local day, and position in the day."""
-    folder = new_run_dir(spark, "stream_user_gaps")
-    stream = click_stream(spark, data_dir, ("train_log",)).select(
+def user_day_gaps(spark: SparkSession, clicks: DataFrame, folder: str) -> DataFrame:
+    """Per (user, local day): seconds since the previous click and position, kept in ``folder``.
+
+    ``clicks`` is a stream with the log columns and ``day``. A late click is
+    placed by its time, and the clicks after it in its group are recomputed.
+    """
+    stream = clicks.select(
         "instance_id", "user_id", "item_id", "shop_id", "item_brand_id", "context_id", "context_timestamp", "day")
 
     def compute(rows: DataFrame) -> DataFrame:
@@ -207,6 +220,12 @@ def stream_user_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                       "user_id_by_context_timestamp_cumcount")
 
 
+def stream_user_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds since the user's previous click that local day, and position in the day."""
+    folder = new_run_dir(spark, "stream_user_gaps")
+    return user_day_gaps(spark, click_stream(spark, data_dir, ("train_log",)), folder)
+
+
 def stream_target_day_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user over both scoring logs: previous gap, position and click count."""
     folder = new_run_dir(spark, "stream_target_day_sequence")
@@ -248,7 +267,8 @@ def ingest_log_lines(spark: SparkSession, lines_stream: DataFrame, folder: str)
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if parsed.is_committed(batch_id):
             return
-        held = pending.read(line_schema).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        held = pending.read(line_schema, upto=batch_id - 1).where(F.col("batch_id") == batch_id - 1) \
+            .drop("batch_id")
         lines = batch.select("file_name", "line_no", "line").unionByName(held)
         known = headers.read(header_schema).drop("batch_id")
         candidates = file_headers(split_fields(lines)).unionByName(known)

@@ -19,8 +19,8 @@ from clicklens.session import join_path, path_exists, read_text_file, write_text
 class CommittedBatchSink:
     """Parquet output of a streaming query, committed per micro-batch."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, partition_by: list[str] | None = None):
+        self.spark, self.folder, self.partition_by = spark, folder, list(partition_by or [])
 
     def _marker(self, batch_id: int) -> str:
         return join_path(self.folder, "_commits", f"{batch_id:012d}")
@@ -32,8 +32,11 @@ class CommittedBatchSink:
         """Write ``df`` as batch ``batch_id`` unless that batch is already committed."""
         if self.is_committed(batch_id):
             return
-        attempt = join_path(self.folder, "batches", f"{batch_id:012d}-{uuid.uuid4().hex}")
-        df.write.mode("errorifexists").parquet(attempt)
+        attempt = join_path(self.folder, "batches", f"batch={batch_id:012d}-{uuid.uuid4().hex}")
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(attempt)
         write_text_file(self.spark, self._marker(batch_id), attempt)
 
     def committed(self) -> list[tuple[int, str]]:
@@ -52,13 +55,18 @@ class CommittedBatchSink:
                     out.append((int(name), path.strip()))
         return sorted(out)
 
-    def read(self, schema: str | None = None) -> DataFrame:
-        """All committed rows, with the ``batch_id`` they were written in."""
+    def read(self, schema: str | None = None, upto: int | None = None) -> DataFrame:
+        """Committed rows (of batches up to ``upto`` when given), with their ``batch_id``.
+
+        Attempt folders are named ``batch=<id>-<attempt>``, so one scan over
+        all committed attempts yields the batch id as a partition value, and
+        filters on partition columns (such as a bucket) prune folders.
+        """
         from pyspark.sql import functions as F
-        paths = [p for _, p in self.committed()]
+        paths = [p for b, p in self.committed() if upto is None or b <= upto]
         if not paths:
             if schema is None:
                 raise ValueError("no committed batches and no schema given")
             return self.spark.createDataFrame([], schema + ", batch_id long")
-        batch = F.regexp_extract(F.input_file_name(), r"/batches/([0-9]{12})-", 1).cast("long")
-        return self.spark.read.parquet(*paths).withColumn("batch_id", batch)
+        df = self.spark.read.option("basePath", join_path(self.folder, "batches")).parquet(*paths)
+        return df.withColumn("batch_id", F.split(F.col("batch"), "-").getItem(0).cast("long")).drop("batch")

@@ -81,3 +81,27 @@ def test_ingest_survives_a_restart(spark, sf001):
     assert got.count() == want.count()
     assert got.select("file_name", "line_no").distinct().count() == got.count()
     assert sorted_rows(got, want.columns) == sorted_rows(want, want.columns)
+
+
+def test_late_rows_correct_later_rows(spark, sf001):
+    from clicklens.streaming import reference_sql as ref
+    from oracle import rows_of_sql
+    train = spark.read.parquet(f"{sf001}/train_log.parquet")
+    src, folder = fresh_dir(), fresh_dir()
+
+    def run():
+        stream = with_day_hour(conform_log(
+            spark.readStream.schema(train.schema).option("recursiveFileLookup", "true").parquet(src)))
+        return jobs.user_day_gaps(spark, stream, folder)
+
+    # The second delivery holds the earliest-second half of every minute, so its rows are late
+    # and fall between rows that were already placed.
+    early = train.where(F.pmod(F.col("context_timestamp"), F.lit(60)) >= 30)
+    late = train.where(F.pmod(F.col("context_timestamp"), F.lit(60)) < 30)
+    early.coalesce(1).write.parquet(os.path.join(src, "a"))
+    run()
+    late.coalesce(1).write.parquet(os.path.join(src, "b"))
+    got = run()
+    want, cols = rows_of_sql(sf001, ref.STREAM_USER_GAPS_SQL)
+    assert got.columns == cols
+    assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, want))
