@@ -20,7 +20,7 @@ measured size is known.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,17 +35,28 @@ BAD_VALUE = "bad_value"
 
 
 def read_text_deliveries(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read text files as ``(file_name, line_no, line)`` with 1-based line numbers.
-
-    Each file is read whole by one task (``wholetext``) and split into lines
-    there, so line numbers are exact; use it for delivery-sized files.
+    """Read text files as ``(file_name, line_no, line)`` with exact 1-based line numbers.
+
+    Files are read with the splittable line reader, so a large file is spread
+    over many tasks. Each row keeps the byte offset of its split
+    (``_metadata.file_block_start``) and its position within the split. Line
+    numbers are that position plus the line counts of the file's earlier
+    splits, which come from a small per-split table (one row per split). No
+    task ever holds more than one split of a file.
     """
-    raw = spark.read.option("wholetext", "true").text(paths).withColumn("file_name", F.input_file_name())
-    lines = raw.select(
-        F.element_at(F.split("file_name", "/"), -1).alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    # A final newline leaves one empty trailing element; it is a blank line and gets skipped.
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"))
+    within = raw.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_seq")))
+    blocks = within.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_path", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return within.join(offsets, ["_path", "_block"]).select(
+        "file_name", (F.col("_before") + F.col("_pos")).cast("long").alias("line_no"), "line")
 
 
 def _tokens(line: Column) -> tuple[Column, Column]:
