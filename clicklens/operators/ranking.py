@@ -124,3 +124,80 @@ def global_rank(df: DataFrame, order: list[str], name: str = "rank", dense: bool
     return (local.join(F.broadcast(offs), "_bucket")
             .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
             .drop("_bucket", "_local", "_offset"))
+
+
+SAMPLE_ROWS = 100_000
+
+
+def composite_cut_points(keys: DataFrame, order: list[str], max_buckets: int = MAX_BUCKETS,
+                         rows_per_bucket: int = ROWS_PER_BUCKET, sample_rows: int = SAMPLE_ROWS) -> list[tuple]:
+    """Sorted cut points on the full ``order`` tuple, from a bounded sample of ``keys``.
+
+    About ``sample_rows`` tuples reach the driver, whatever the table size.
+    """
+    n = keys.count()
+    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    if buckets <= 1 or n == 0:
+        return []
+    fraction = min(1.0, sample_rows / n)
+    sample = sorted(tuple(r) for r in keys.select(*order).where(
+        F.greatest(*[F.col(c).isNull() for c in order]) == F.lit(False)).sample(fraction, seed=17).collect())
+    if not sample:
+        return []
+    picks = {sample[min(len(sample) - 1, (len(sample) * i) // buckets)] for i in range(1, buckets)}
+    return sorted(picks)
+
+
+def _lex_less(cols: list[Column], cut: tuple) -> Column:
+    """``cols < cut`` in lexicographic order, NULL before every value (the sort order used)."""
+    out = None
+    for c, v in reversed(list(zip(cols, cut))):
+        lit = F.lit(v)
+        less = c.isNull() | (c < lit)
+        equal = c.isNotNull() & (c == lit)
+        out = less if out is None else (less | (equal & out))
+    return out
+
+
+def composite_bucket_of(cols: list[Column], cuts: list[tuple]) -> Column:
+    """Number of cut tuples less than or equal to ``cols`` (cut tuples hold no NULL)."""
+    if not cuts:
+        return F.lit(0)
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(_lex_less(cols, cuts[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+
+    return build(0, len(cuts))
+
+
+def rank_by_distinct_keys(df: DataFrame, order: list[str], name: str = "rank",
+                          max_buckets: int = MAX_BUCKETS, rows_per_bucket: int = ROWS_PER_BUCKET,
+                          sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``name`` = 1 + number of rows ordered strictly before the row; equal rows share a rank.
+
+    Rows are first reduced to their distinct ``order`` tuples with a row count
+    (partial aggregation collapses copies, however many). Tuples are bucketed on
+    the full tuple, ranked per bucket with the counts of earlier tuples, and
+    offset by earlier buckets. The ranks are joined back on the tuple. No
+    bucket holds more than about ``rows_per_bucket`` distinct tuples, and a
+    heavily repeated tuple is only a skewed join key, which adaptive execution
+    splits.
+    """
+    keys = df.groupBy(*order).agg(F.count(F.lit(1)).alias("_w"))
+    cuts = composite_cut_points(keys, order, max_buckets, rows_per_bucket, sample_rows)
+    b = keys.withColumn("_bucket", composite_bucket_of([F.col(c) for c in order], cuts))
+    before = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = b.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
+    counts = b.groupBy("_bucket").agg(F.sum("_w").alias("_n"))
+    offs = _offsets(counts, "_bucket", "_n")
+    ranked = local.join(F.broadcast(offs), "_bucket").select(
+        *[F.col(c).alias(f"_k_{c}") for c in order],
+        (F.col("_local") + F.col("_offset") + F.lit(1)).cast("long").alias(name))
+    cond = None
+    for c in order:
+        e = df[c].eqNullSafe(ranked[f"_k_{c}"])
+        cond = e if cond is None else cond & e
+    return df.join(ranked, cond).drop(*[f"_k_{c}" for c in order])

@@ -85,13 +85,12 @@ def add_sequence_features(df: DataFrame, key_sets: list[list[str]], order: list[
 def time_rank(df: DataFrame, t: str = TIME, tie: str = "instance_id", name: str = "time_rank") -> DataFrame:
     """Global order by ``(t, tie)`` exposed as a rank (equal pairs share a rank).
 
-    ``rank`` over a global order is computed without moving every row to one
-    task: rows are counted per distinct ``(t, tie)`` pair, the pairs are range
-    bucketed by time, and each bucket's offset comes from the counts of the
-    buckets before it. See :func:`clicklens.operators.ranking.global_rank`.
+    Computed without moving every row to one task, and without a hot second or
+    a group of copies filling one task: see
+    :func:`clicklens.operators.ranking.rank_by_distinct_keys`.
     """
-    from clicklens.operators.ranking import global_rank
-    return global_rank(df, [t, tie], name=name, dense=False)
+    from clicklens.operators.ranking import rank_by_distinct_keys
+    return rank_by_distinct_keys(df, [t, tie], name=name)
 
 
 # ---- skew-safe form ------------------------------------------------------------

@@ -34,3 +34,18 @@ def test_rank_with_many_buckets_matches_window(spark):
     dense = global_rank(df, ["v", "tie"], name="r", dense=True, rows_per_bucket=100, max_buckets=32)
     want_dense = df.withColumn("r", F.dense_rank().over(Window.orderBy("v", "tie")))
     assert sorted(dense.select("v", "tie", "r").collect()) == sorted(want_dense.select("v", "tie", "r").collect())
+
+
+def test_rank_by_distinct_keys_with_hot_tuple(spark):
+    from clicklens.operators.ranking import rank_by_distinct_keys
+    # Made-up rows for the test: a third of them are copies of one (t, id) pair, plus NULLs.
+    df = spark.range(6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(500)).otherwise(F.col("id") % 997).cast("long").alias("t"),
+        F.when(F.col("id") % 3 == 0, F.lit(42))
+        .when(F.col("id") % 211 == 0, F.lit(None)).otherwise(F.col("id") % 13).cast("long").alias("iid"))
+    got = rank_by_distinct_keys(df, ["t", "iid"], name="r", rows_per_bucket=40, max_buckets=64, sample_rows=500)
+    want = df.withColumn("r", F.rank().over(Window.orderBy("t", "iid")))
+    def key(r):
+        return (r.t, r.iid is not None, r.iid or 0, r.r)
+    assert sorted(got.select("t", "iid", "r").collect(), key=key) == \
+        sorted(want.select("t", "iid", "r").collect(), key=key)
