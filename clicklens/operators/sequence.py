@@ -110,11 +110,11 @@ def add_sequence_features_skew_safe(df: DataFrame, key_sets: list[list[str]], or
     hot. There are at most ``rows / hot_rows`` of them, so they are collected
     first (see :mod:`clicklens.operators.skew`); without hot values the plain
     plan is used as is. Rows of other keys take the plain window plan (one
-    exchange on the leading key). Rows of hot keys are cut into time slices at row
-    quantiles. Each (group, slice) piece is windowed on its own. Per-piece
-    summaries (row count, first and last time) are ordered per group to give
-    each piece its row offset and its neighbours across slice borders. All
-    slices of one timestamp fall in the same slice, so tie order is kept, and
+    exchange on the leading key). Rows of hot keys are cut into slices at
+    tuple cut points on the full order (from a bounded sample). Each (group,
+    slice) piece is windowed on its own. Per-piece summaries (row count, first
+    and last time) are ordered per group to give each piece its row offset and
+    its neighbours across slice borders. Slices follow the window order, so
     the results equal the plain plan exactly.
     """
     order = list(order or SEQUENCE_ORDER)
@@ -135,10 +135,12 @@ def add_sequence_features_skew_safe(df: DataFrame, key_sets: list[list[str]], or
 
 def _sliced_sequence_features(rows: DataFrame, key_sets, order, features, t, dtype, rows_per_slice,
                               max_slices) -> DataFrame:
-    from clicklens.operators.ranking import bucket_of, quantile_cut_points
+    from clicklens.operators.ranking import composite_bucket_of, composite_cut_points
 
-    cuts = quantile_cut_points(rows, [t], max_slices, max(1, rows_per_slice // 4), by_rows=True)[t]
-    out = rows.withColumn("_slice", bucket_of(F.col(t), cuts))
+    # Slices are cut on the full order tuple, so a busy second is split by its tie-breaks;
+    # rows equal in every order column stay together and keep their relative order.
+    cuts = composite_cut_points(rows, order, max_slices, max(1, rows_per_slice // 4))
+    out = rows.withColumn("_slice", composite_bucket_of([F.col(c) for c in order], cuts))
     base_cols = rows.columns
     for keys in key_sets:
         piece = [*keys, "_slice"]
