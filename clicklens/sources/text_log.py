@@ -113,7 +113,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     ``reason`` (NULL, ``field_count`` or ``bad_value``), ``header`` and ``fields``.
 
     The work is staged as successive projections (field lookup, number parse,
-    typed value and check, verdict) so that each parse runs once per field and
+    typed value and check, validity) so that each parse runs once per field and
     later stages refer to it by name.
     """
     tok = tokenize(lines, headers)
@@ -155,10 +155,10 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
     for name in LOG_COLUMN_NAMES:
         all_ok = all_ok & F.col(f"_ok_{name}")
     same_count = F.size("fields") == F.size("header")
-    judged = typed.select(*base, *[f"_v_{n}" for n in LOG_COLUMN_NAMES],
+    checked = typed.select(*base, *[f"_v_{n}" for n in LOG_COLUMN_NAMES],
                           (same_count & all_ok).alias("is_valid"),
                           F.when(~same_count, F.lit(FIELD_COUNT)).when(~all_ok, F.lit(BAD_VALUE)).alias("reason"))
-    return judged.select(
+    return checked.select(
         "file_name", "line_no", "line",
         *[F.when(F.col("is_valid"), F.col(f"_v_{n}")).alias(n) for n in LOG_COLUMN_NAMES],
         "is_valid", "reason", "header", "fields")
