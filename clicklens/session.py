@@ -8,6 +8,8 @@ lost executor's work can be recomputed or re-read by another one.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,14 +41,17 @@ def build_session(master: str | None = None, app_name: str = "clicklens",
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared folder: ``spark.checkpoint.dir`` itself, the same in every session.
+
+    Spark adds a random folder per session to the path it uses for checkpoints,
+    so that one is only the way out where the setting is absent. A session on a
+    single machine gets a temporary folder if it has neither.
+    """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-            path = sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clicklens-work-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every executor can reach")
