@@ -31,12 +31,13 @@ def mark_possible(rows: DataFrame, key: Column, keys: DataFrame, name: str = "po
             .drop("_at", "_bit", "_word", "_bits"))
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``; a row without one stays.
+def without_ids(rows: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``rows`` without those whose ``key`` is in ``dropped``; a row without one stays.
 
     Only rows that the bit table can't clear take part in the join.
     """
-    marked = mark_possible(docs, F.col("doc_id"), dropped.select("doc_id"), "_possible")
-    clear = marked.where(~F.col("_possible")).select(*docs.columns)
-    return clear.unionByName(marked.where("_possible").select(*docs.columns)
-                             .join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns))
+    dropped = dropped.select(key)
+    marked = mark_possible(rows, F.col(key), dropped, "_possible")
+    clear = marked.where(~F.col("_possible")).select(*rows.columns)
+    return clear.unionByName(marked.where("_possible").select(*rows.columns)
+                             .join(dropped, key, "left_anti").select(*rows.columns))

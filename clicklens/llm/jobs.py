@@ -11,12 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.llm.byte_bpe import encoding_digest
 from clicklens.llm.exact_copies import copy_digest
+from clicklens.llm.language_model import score_documents
+from clicklens.llm.main_text import extract_main_text
 from clicklens.llm.near_copies import near_copy_digest
 from clicklens.llm.packing import pack_documents
 from clicklens.llm.tables import read_table
 from clicklens.llm.token_file import token_file_digest
 from clicklens.llm.tokenize import tokenizer_path
 from clicklens.llm.toxicity import toxicity_scores
+from clicklens.llm.warc import archive_digest
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +48,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                           keep_ids=False)
 
 
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, repeated ones by reference, and describe the records read back."""
+    return archive_digest(read_table(spark, data_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual the word pairs of every document are in the corpus."""
+    return score_documents(read_table(spark, data_dir, "documents"))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by byte pairs and decode it again."""
     return encoding_digest(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
