@@ -17,17 +17,22 @@ def components(links: DataFrame) -> DataFrame:
     node's neighbours meet in one task. Nodes without links and roots are left out.
     """
     a, b = links.columns
-    edges = _ordered(links.select(F.col(a).alias("u"), F.col(b).alias("v")))
-    seen = None
-    while True:
+    edges = stored(_ordered(links.select(F.col(a).alias("u"), F.col(b).alias("v"))), "components")
+    seen = _checksum(edges)
+    while seen[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = stored(_ordered(_hang(both, "v > u")), "components")
-        edges = stored(_ordered(_hang(edges, "true").unionByName(
-            edges.groupBy("u").agg(F.min("v").alias("v")))), "components")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if now == seen:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        larger = _ordered(_hang(both, "v > u"))
+        edges = stored(_ordered(_hang(larger, "true").unionByName(
+            larger.groupBy("u").agg(F.min("v").alias("v")))), "components")
+        now = _checksum(edges)
+        if now == seen:  # already stars
+            break
         seen = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+
+
+def _checksum(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
 
 
 def _ordered(edges: DataFrame) -> DataFrame:
