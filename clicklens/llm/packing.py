@@ -119,8 +119,9 @@ def cut_pieces(docs: DataFrame, vocabulary_path: str, end_id: int, longest: int,
 
         def apply(batch):
             rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.append(encode(text or ""), np.uint16(end_id))
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(texts)):
+                ids = np.append(ids, np.uint16(end_id))
                 for k, at in enumerate(range(0, len(ids), longest)):
                     part = ids[at: at + longest]
                     rows.append((doc_id, k, at, len(part), zlib.crc32(part.astype("<u4").tobytes()),

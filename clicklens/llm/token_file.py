@@ -126,7 +126,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFram
         end = np.array([end_id], "<u2").tobytes()
 
         def apply(batch):
-            ids = [encode(t or "").tobytes() + end for t in batch.column(1).to_pylist()]
+            ids = [x.tobytes() + end for x in encode([t or "" for t in batch.column(1).to_pylist()])]
             yield pa.record_batch([batch.column(0), pa.array([len(x) // 2 for x in ids], pa.int64()),
                                    pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
         return apply

@@ -1,8 +1,7 @@
 """Token ids of whole texts by a vocabulary file of the ``tokenizers`` library.
 
 A text is cut where white space follows other characters. No pattern of the
-supported tokenizers joins characters across such a place, so each distinct
-piece is encoded once for each worker, and its ids serve every later copy.
+supported tokenizers joins characters across such a place, so each distinct piece is encoded once for each worker, and its ids serve every later copy.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Pieces that a worker remembers in each of two generations.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 
 PIECE = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
 #: White space other than these four may stand beside them and form one token with them.
@@ -62,25 +61,33 @@ def once(key: object, make: Callable[[], Callable]) -> Callable:
     return _loaded[key]
 
 
-def text_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, without special tokens.
+def text_encoder(vocabulary: bytes) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function from texts to the ids of each, without special tokens.
 
     The strings of special tokens are ordinary text. ``vocabulary`` is a
     tokenizer file's content, of at most 65,536 ids.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary.decode("utf-8"))
     tokenizer.encode_special_tokens = True
 
-    def whole(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
-
-    pieces = Remembered(whole)
-
-    def encode(text: str) -> np.ndarray:
-        if OTHER_SPACE.search(text):
-            return np.frombuffer(whole(text), "<u2")
-        return np.frombuffer(b"".join(map(pieces.__getitem__, PIECE.findall(text))), "<u2")
+    def whole(texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u2").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    young: dict[str, bytes] = {}
+    old: dict[str, bytes] = {}
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        nonlocal young, old
+        if len(young) >= REMEMBERED:
+            young, old = {}, young
+        cut = [[t] if OTHER_SPACE.search(t) else PIECE.findall(t) for t in texts]
+        new = set().union(*cut).difference(young)
+        young.update((piece, old[piece]) for piece in new if piece in old)
+        new = [piece for piece in new if piece not in old]
+        young.update(zip(new, whole(new)))
+        return [np.frombuffer(b"".join(map(young.__getitem__, pieces)), "<u2") for pieces in cut]
 
     return encode
