@@ -233,8 +233,8 @@ def attach_history_counts_shared(rows: DataFrame, counts: DataFrame,
     is spread over its group with an unordered window. Every window is
     partitioned by a superset of ``lead_key``, so one hash exchange on
     ``lead_key`` serves them all, instead of one shuffle of the rows per join.
-    Values of ``lead_key`` with more than ``hot_rows`` rows take the join
-    path, where adaptive execution splits the skewed partitions. There are at
+    A missing key has no history on either path. Values of ``lead_key`` with
+    more than ``hot_rows`` rows or history counts take the join path, where adaptive execution splits the skewed partitions. There are at
     most ``rows / hot_rows`` of them, so they are collected first and the join
     path is planned only when there are any. Key sets
     without ``lead_key`` are joined; their history side is usually small
@@ -245,22 +245,27 @@ def attach_history_counts_shared(rows: DataFrame, counts: DataFrame,
     other_sets = [ks for ks in key_sets if lead_key not in ks]
     if not lead_sets:
         return attach_history_counts(rows, counts, key_sets, gaps)
-    hot = hot_keys(rows, lead_key, hot_rows)
+    lead_counts = counts.where(F.col("key_set").isin([key_set_label(ks) for ks in lead_sets]))
+    hot = sorted({*hot_keys(rows, lead_key, hot_rows), *hot_keys(lead_counts, lead_key, hot_rows)})
     normal = rows.where(~is_hot(lead_key, hot) | F.col(lead_key).isNull()) if hot else rows
 
     merged = normal.withColumn("_is_row", F.lit(True))
     spread = {}
     for ks in lead_sets:
         names = [query_name(ks, g) for g in gaps] + [conver_name(ks, g) for g in gaps]
-        side = counts.where(F.col("key_set") == key_set_label(ks)).select(
+        side = counts.where(F.col("key_set") == key_set_label(ks))
+        side = (side.where(~is_hot(lead_key, hot)) if hot else side).select(
             *[F.col(k) for k in ks],
             *[F.col(f"q{g}").alias(query_name(ks, g)) for g in gaps],
             *[F.col(f"c{g}").alias(conver_name(ks, g)) for g in gaps],
             F.lit(False).alias("_is_row"))
         merged = merged.unionByName(side, allowMissingColumns=True)
         w = Window.partitionBy(*ks)
+        known = F.lit(True)
+        for k in ks:
+            known = known & F.col(k).isNotNull()
         for n in names:
-            spread[n] = F.max(F.col(n)).over(w)
+            spread[n] = F.when(known, F.max(F.col(n)).over(w))
     out = merged.withColumns(spread).where(F.col("_is_row")).drop("_is_row")
     if hot:
         heavy_out = attach_history_counts(rows.where(is_hot(lead_key, hot)), counts, lead_sets, gaps)

@@ -139,32 +139,31 @@ def _sliced_sequence_features(rows: DataFrame, key_sets, order, features, t, dty
 
     # Slices are cut on the full order tuple, so a busy second is split by its tie-breaks;
     # rows equal in every order column stay together and keep their relative order.
-    cuts = composite_cut_points(rows, order, max_slices, max(1, rows_per_slice // 4))
-    out = rows.withColumn("_slice", composite_bucket_of([F.col(c) for c in order], cuts))
-    base_cols = rows.columns
+    # A missing value orders before any other, as in the windows.
+    places = {f"_o{i}": F.coalesce(F.col(c).cast("long"), F.lit(-(1 << 63))) for i, c in enumerate(order)}
+    placed = rows.withColumns(places)
+    cuts = composite_cut_points(placed, list(places), max_slices, max(1, rows_per_slice // 4))
+    sliced = placed.withColumn("_slice", composite_bucket_of([F.col(c) for c in places], cuts)).drop(*places)
+    out = sliced
     for keys in key_sets:
         piece = [*keys, "_slice"]
         w = Window.partitionBy(*piece).orderBy(*order)
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         local = out.withColumns({
-            "_pos": F.row_number().over(w) - 1,
-            "_prev_t": F.lag(t).over(w),
-            "_next_t": F.lead(t).over(w),
-            "_first_t": F.first(t).over(whole),
-            "_last_t": F.last(t).over(whole),
-            "_n": F.count(F.lit(1)).over(whole),
-        })
-        pieces = local.groupBy(*piece).agg(
-            F.first("_n").alias("_pn"), F.first("_first_t").alias("_pf"), F.first("_last_t").alias("_pl"))
+            "_pos": F.row_number().over(w) - 1, "_prev_t": F.lag(t).over(w), "_next_t": F.lead(t).over(w)})
+        # Summaries come from the sliced rows, not from the features so far: the plan grows by a step per key set.
         pw = Window.partitionBy(*keys).orderBy("_slice")
         pall = pw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        pieces = pieces.select(
-            *piece,
+        pieces = sliced.groupBy(*piece).agg(
+            F.count(F.lit(1)).alias("_pn"), F.min(t).alias("_pf"), F.max(t).alias("_pl")).select(
+            *[F.col(c).alias(f"_p{c}") for c in piece],
             F.coalesce(F.sum("_pn").over(pw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
             F.lag("_pl").over(pw).alias("_before_t"),
             F.lead("_pf").over(pw).alias("_after_t"),
             F.sum("_pn").over(pall).alias("_total"))
-        joined = local.join(pieces, piece)
+        same = F.lit(True)
+        for c in piece:
+            same = same & F.col(c).eqNullSafe(F.col(f"_p{c}"))  # rows without a key stay, too
+        joined = local.join(pieces, same)
         ok = _keys_present(keys)
         cols = {}
         for feat in features:
@@ -176,6 +175,5 @@ def _sliced_sequence_features(rows: DataFrame, key_sets, order, features, t, dty
                 cols[cumcount_name(keys, t)] = F.when(ok, F.col("_pos") + F.col("_off"))
             elif feat == COUNT:
                 cols[count_name(keys)] = F.when(ok, F.col("_total"))
-        kept = [c for c in out.columns if c not in ("_pos", "_prev_t", "_next_t", "_first_t", "_last_t", "_n")]
-        out = joined.select(*kept, *[v.cast(dtype).alias(k) for k, v in cols.items()])
-    return out.select(*base_cols, *[c for c in out.columns if c not in base_cols and c != "_slice"])
+        out = joined.select(*out.columns, *[v.cast(dtype).alias(k) for k, v in cols.items()])
+    return out.drop("_slice")

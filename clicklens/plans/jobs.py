@@ -21,7 +21,7 @@ from clicklens.schema import (
     BRAND_COLUMN, DENSE_ID_COLUMNS, DISTINCT_PAIRS, DOUBLE_COLUMNS, HISTORY_GAPS, K5, K9,
     LEVEL_CODE_COLUMNS, RAW_KEY_COLUMNS, STAT_PAIRS, TARGET_DAY, VALIDATION_HOUR,
 )
-from clicklens.sources.logs import read_click_logs, read_clicks_with_time
+from clicklens.sources.logs import read_click_logs, read_clicks_with_time, read_table
 
 ROW_IDS = ["instance_id", *RAW_KEY_COLUMNS]
 
@@ -140,6 +140,17 @@ def sequence_features_k5(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*ROW_IDS, *names)
 
 
+def hot_user_sequence_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 sequence features of the busy day's log, in which one user makes a third of all clicks."""
+    rows = read_table(spark, data_dir, "busy_day_log")
+    rows = rows.where(tfn.day_index("context_timestamp") == TARGET_DAY)
+    out = sequence.add_sequence_features_skew_safe(rows, K5, None, sequence.ALL_FEATURES)
+    names = [sequence.next_name(k) for k in K5] + [sequence.prev_name(k) for k in K5]
+    for k in K5:
+        names += [sequence.cumcount_name(k), sequence.count_name(k)]
+    return out.select("instance_id", "user_id", "item_id", "shop_id", "item_brand_id", *names)
+
+
 # ---- history counts --------------------------------------------------------
 
 def daily_key_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,14 +320,12 @@ def duplicate_click_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested id with its score from each earlier run (NULL when unscored)."""
     from clicklens.operators.scoring import align_scores as align
-    from clicklens.sources.logs import read_table
     return align(read_table(spark, data_dir, "submission_ids"), read_table(spark, data_dir, "past_scores"))
 
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss of each earlier run's scores against the training labels."""
     from clicklens.operators.scoring import log_loss_by_run
-    from clicklens.sources.logs import read_table
     return log_loss_by_run(read_table(spark, data_dir, "past_scores"),
                            read_table(spark, data_dir, "train_log").select("instance_id", "is_trade"))
 
@@ -325,7 +334,6 @@ def submission_file(spark: SparkSession, data_dir: str, run_id: str = "gbt_tuned
     """Write one earlier run's score file for the requested ids, in request order."""
     from clicklens.operators.scoring import scores_for_requests, write_score_file
     from clicklens.session import join_path, new_run_dir
-    from clicklens.sources.logs import read_table
     scores = read_table(spark, data_dir, "past_scores").where(F.col("run_id") == run_id)
     out = scores_for_requests(read_table(spark, data_dir, "submission_ids"), scores)
     write_score_file(out, join_path(new_run_dir(spark, "submission_file"), "scores"))

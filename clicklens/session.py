@@ -8,6 +8,7 @@ lost executor's work can be recomputed or re-read by another one.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -63,6 +64,23 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return join_path(shared_work_dir(spark), "clicklens", job, uuid.uuid4().hex)
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which ``job`` keeps its progress over ``data_dir``, the same in every session."""
+    return join_path(shared_work_dir(spark), "clicklens", job, hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+
+
+def input_state(spark: SparkSession, *paths: str) -> list[list]:
+    """Path, size and modification time of every file at ``paths``, so that changed data is noticed."""
+    sc, found = spark.sparkContext, []
+    for path in paths:
+        jpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+        files = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).listFiles(jpath, True)
+        while files.hasNext():
+            f = files.next()
+            found.append([f.getPath().toString(), f.getLen(), f.getModificationTime()])
+    return sorted(found)
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path segments onto a local path or a URI without normalising the scheme."""
     out = base.rstrip("/")

@@ -78,6 +78,18 @@ def file_headers(split: DataFrame) -> DataFrame:
         F.min("line_no").alias("header_line_no"))
 
 
+def certain_headers(split: DataFrame) -> DataFrame:
+    """:func:`file_headers` of those files whose lines up to the header are all there.
+
+    Lines may arrive in any order. Only then is a line known to be its file's first non-empty one.
+    """
+    heads = file_headers(split)
+    complete = (split.join(heads.select("file_name", "header_line_no"), "file_name")
+                .where(F.col("line_no") <= F.col("header_line_no")).groupBy("file_name", "header_line_no")
+                .agg(F.count_distinct("line_no").alias("_seen")).where(F.col("_seen") == F.col("header_line_no")))
+    return heads.join(complete.select("file_name"), "file_name", "left_semi")
+
+
 def tokenize(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Split every line and attach its file's header fields and header line number.
 

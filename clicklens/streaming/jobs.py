@@ -29,14 +29,19 @@ from pyspark.sql import functions as F
 from clicklens.functions.time import day_index, local_hour, with_day_hour
 from clicklens.operators import history, sequence
 from clicklens.schema import HISTORY_GAPS, K9, LOG_COLUMN_NAMES, LOG_SCHEMA, RAW_KEY_COLUMNS, TARGET_DAY, key_set_label
-from clicklens.session import join_path, new_run_dir
+from clicklens.session import job_dir, join_path, new_run_dir
 from clicklens.sources.logs import conform_log, read_click_logs, read_table
-from clicklens.sources.text_log import classify_lines, file_headers, split_fields
+from clicklens.sources.text_log import certain_headers, classify_lines, file_headers, split_fields
 from clicklens.streaming.sink import CommittedBatchSink
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``{data_dir}/{name}.parquet``)."""
+#: Files that a batch takes at most: with 128 MB each, 128 GB.
+FILES_PER_BATCH = 1000
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the Parquet files of table ``name`` (``{data_dir}/{name}.parquet``), so many in each batch."""
     schema = read_table(spark, data_dir, name).schema
     # A one-character class makes the path a glob that matches exactly this file or folder.
     pattern = join_path(data_dir, f"{name}.parque[t]")
@@ -101,7 +106,7 @@ def running_counters(spark: SparkSession, stream: DataFrame, keys: list[str], fo
 
 def stream_key_day_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily click and purchase counters per K9 key, kept as the training log streams in."""
-    folder = new_run_dir(spark, "stream_key_day_counters")
+    folder = job_dir(spark, "stream_key_day_counters", data_dir)
     stream = key_day_counter_stream(click_stream(spark, data_dir, ("train_log",)))
     out = running_counters(spark, stream, ["key_set", *RAW_KEY_COLUMNS, "day"], folder)
     return out.select("key_set", *RAW_KEY_COLUMNS, F.col("day").cast("int"), "clicks", "conversions")
@@ -271,7 +276,7 @@ def ingest_log_lines(spark: SparkSession, lines_stream: DataFrame, folder: str)
             .drop("batch_id")
         lines = batch.select("file_name", "line_no", "line").unionByName(held)
         known = headers.read(header_schema).drop("batch_id")
-        candidates = file_headers(split_fields(lines)).unionByName(known)
+        candidates = certain_headers(split_fields(lines)).unionByName(known)
         current = file_headers(candidates.select(
             "file_name", F.col("header").alias("fields"), F.col("header_line_no").alias("line_no")))
         headers.write(current, batch_id)
@@ -291,7 +296,7 @@ def ingest_log_lines(spark: SparkSession, lines_stream: DataFrame, folder: str)
 
 def ingest_log_lines_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery lines ingested into a parsed click table, exactly once across restarts."""
-    folder = new_run_dir(spark, "ingest_log_lines_restartable")
+    folder = job_dir(spark, "ingest_log_lines_restartable", data_dir)
     return ingest_log_lines(spark, table_stream(spark, data_dir, "log_lines"), folder) \
         .select(*PARSED_COLUMNS)
 
