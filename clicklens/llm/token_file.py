@@ -162,7 +162,8 @@ def write_token_file(tokens: DataFrame, path: str) -> None:
     codes = canonical_codes(lengths)
     size = tokens.agg(F.sum("n_tokens")).first()[0] or 0
     files = max(1, round(size * 1.5 / FILE_BYTES), min(spark.sparkContext.defaultParallelism, size // 100_000))
-    cuts = sorted(set(tokens.approxQuantile("doc_id", [k / files for k in range(1, files)], 0.1 / files)))
+    steps = [k / files for k in range(1, files)]
+    cuts = sorted(set(tokens.approxQuantile("doc_id", steps, 0.1 / files))) if steps else []
     bucket = F.lit(0)
     for step in range(0, len(cuts), 1000):
         some = F.array(*[F.lit(int(c)) for c in cuts[step: step + 1000]])
