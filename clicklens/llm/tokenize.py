@@ -1,7 +1,9 @@
 """Token ids of whole texts by a vocabulary file of the ``tokenizers`` library.
 
-A text is cut where white space follows other characters. No pattern of the
-supported tokenizers joins characters across such a place, so each distinct piece is encoded once for each worker, and its ids serve every later copy.
+A text is cut where white space follows other characters, and where a word ends
+before ASCII punctuation. No pattern of the supported tokenizers joins characters
+across such a place, so each distinct piece is encoded once for each worker, and
+its ids serve every later copy.
 """
 
 from __future__ import annotations
@@ -17,7 +19,9 @@ from pyspark.sql import SparkSession
 #: Pieces that a worker remembers in each of two generations.
 REMEMBERED = 700_000
 
-PIECE = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
+#: A word, unless a character follows that might combine with its last letter; else all up to white space.
+#: In lower case, \u0130 ends with a mark, which joins punctuation.
+PIECE = re.compile(r"[ \n\t\r]?[^\W_]++(?<!\u0130)(?![^\x00-\x7f])|[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
 #: White space other than these four may stand beside them and form one token with them.
 OTHER_SPACE = re.compile(r"[^\S \n\t\r]")
 
