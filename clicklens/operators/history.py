@@ -112,29 +112,42 @@ def history_counts(activity: DataFrame, target_day: int = TARGET_DAY,
     return base.groupBy("key_set", *key_cols).agg(*aggs)
 
 
+def history_counts_by_day(activity: DataFrame, gaps: tuple[int, ...] = HISTORY_GAPS, day: str = "day") -> DataFrame:
+    """:func:`history_counts` of every day on which a key has clicks, with the day.
+
+    Each key has one activity row a day, so its window holds no more rows than
+    there are days, however busy the key is.
+    """
+    keys = [c for c in activity.columns if c not in (day, "clicks", "conversions")]
+    counts = []
+    for g in gaps:
+        before = Window.partitionBy(*keys).orderBy(day).rangeBetween(-g, -1)
+        counts += [F.sum("clicks").over(before).alias(f"q{g}"), F.sum("conversions").over(before).alias(f"c{g}")]
+    return activity.select(*keys, day, *counts).where(F.col(f"q{max(gaps)}").isNotNull())
+
+
 def attach_history_counts(rows: DataFrame, counts: DataFrame,
                           key_sets: list[list[str]] | None = None,
-                          gaps: tuple[int, ...] = HISTORY_GAPS,
-                          interleave: bool = False) -> DataFrame:
+                          gaps: tuple[int, ...] = HISTORY_GAPS, also_on: tuple[str, ...] = ()) -> DataFrame:
     """Left-join each key set's history counts onto ``rows``.
 
     Adds ``{keys}_{g}_query`` and ``{keys}_{g}_conver`` for every key set and
-    gap. With ``interleave`` the columns come as query, conver per gap and key
-    set; otherwise all gap-2 columns precede the gap-7 columns, queries first.
+    gap. ``also_on`` names further columns that must agree, such as the day of
+    counts that differ by day.
     """
     key_sets = [list(k) for k in (key_sets or K9)]
     out = rows
     for ks in key_sets:
         side = counts.where(F.col("key_set") == key_set_label(ks)).select(
-            *[F.col(k).alias(f"_h_{k}") for k in ks],
+            *[F.col(k).alias(f"_h_{k}") for k in (*ks, *also_on)],
             *[F.col(f"q{g}").alias(query_name(ks, g)) for g in gaps],
             *[F.col(f"c{g}").alias(conver_name(ks, g)) for g in gaps],
         )
         cond = None
-        for k in ks:
+        for k in (*ks, *also_on):
             c = out[k] == side[f"_h_{k}"]
             cond = c if cond is None else cond & c
-        out = out.join(side, cond, "left").drop(*[f"_h_{k}" for k in ks])
+        out = out.join(side, cond, "left").drop(*[f"_h_{k}" for k in (*ks, *also_on)])
     return out
 
 
@@ -226,7 +239,7 @@ HOT_KEY_ROWS = 5_000_000
 def attach_history_counts_shared(rows: DataFrame, counts: DataFrame,
                                  key_sets: list[list[str]] | None = None,
                                  gaps: tuple[int, ...] = HISTORY_GAPS, lead_key: str = "user_id",
-                                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                                 hot_rows: int = HOT_KEY_ROWS, also_on: tuple[str, ...] = ()) -> DataFrame:
     """:func:`attach_history_counts` with one exchange for all key sets that contain ``lead_key``.
 
     The rows and the history counts of those sets are unioned and each count
@@ -244,7 +257,7 @@ def attach_history_counts_shared(rows: DataFrame, counts: DataFrame,
     lead_sets = [ks for ks in key_sets if lead_key in ks]
     other_sets = [ks for ks in key_sets if lead_key not in ks]
     if not lead_sets:
-        return attach_history_counts(rows, counts, key_sets, gaps)
+        return attach_history_counts(rows, counts, key_sets, gaps, also_on)
     lead_counts = counts.where(F.col("key_set").isin([key_set_label(ks) for ks in lead_sets]))
     hot = sorted({*hot_keys(rows, lead_key, hot_rows), *hot_keys(lead_counts, lead_key, hot_rows)})
     normal = rows.where(~is_hot(lead_key, hot) | F.col(lead_key).isNull()) if hot else rows
@@ -255,19 +268,19 @@ def attach_history_counts_shared(rows: DataFrame, counts: DataFrame,
         names = [query_name(ks, g) for g in gaps] + [conver_name(ks, g) for g in gaps]
         side = counts.where(F.col("key_set") == key_set_label(ks))
         side = (side.where(~is_hot(lead_key, hot)) if hot else side).select(
-            *[F.col(k) for k in ks],
+            *[F.col(k) for k in (*ks, *also_on)],
             *[F.col(f"q{g}").alias(query_name(ks, g)) for g in gaps],
             *[F.col(f"c{g}").alias(conver_name(ks, g)) for g in gaps],
             F.lit(False).alias("_is_row"))
         merged = merged.unionByName(side, allowMissingColumns=True)
-        w = Window.partitionBy(*ks)
+        w = Window.partitionBy(*ks, *also_on)
         known = F.lit(True)
-        for k in ks:
+        for k in (*ks, *also_on):
             known = known & F.col(k).isNotNull()
         for n in names:
             spread[n] = F.when(known, F.max(F.col(n)).over(w))
     out = merged.withColumns(spread).where(F.col("_is_row")).drop("_is_row")
     if hot:
-        heavy_out = attach_history_counts(rows.where(is_hot(lead_key, hot)), counts, lead_sets, gaps)
+        heavy_out = attach_history_counts(rows.where(is_hot(lead_key, hot)), counts, lead_sets, gaps, also_on)
         out = out.unionByName(heavy_out.select(*out.columns))
-    return attach_history_counts(out, counts, other_sets, gaps) if other_sets else out
+    return attach_history_counts(out, counts, other_sets, gaps, also_on) if other_sets else out

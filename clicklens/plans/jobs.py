@@ -186,6 +186,21 @@ def history_features_k9(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*ROW_IDS, *history.history_count_columns(K9, HISTORY_GAPS, True, True, True))
 
 
+def history_features_by_day(spark: SparkSession, data_dir: str, first_day: int = 0,
+                            last_day: int = TARGET_DAY) -> DataFrame:
+    """The 36 history counts of every click from ``first_day`` to ``last_day``, each for its own day.
+
+    One daily-activity table, stored once, serves all days.
+    """
+    clicks = read_clicks_with_time(spark, data_dir)
+    rows = history.days_between(clicks, first_day, last_day).select(*ROW_IDS, F.col("day").cast("int").alias("day"))
+    activity = history.daily_key_activity(history.days_between(clicks, first_day - max(HISTORY_GAPS), last_day), K9)
+    counts = history.history_counts_by_day(activity).where(F.col("day") >= first_day).checkpoint()
+    out = history.attach_history_counts_shared(rows, counts, K9, HISTORY_GAPS, also_on=("day",))
+    return out.select("instance_id", "day", *RAW_KEY_COLUMNS,
+                      *history.history_count_columns(K9, HISTORY_GAPS, True, True, True))
+
+
 def user_click_history_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per target-day click: the user's neighbouring gaps, position, day count and history."""
     clicks = read_clicks_with_time(spark, data_dir)

@@ -184,6 +184,19 @@ HISTORY_COUNT_SQL = _history_sql(True, False, False)
 HISTORY_CONVERSIONS_SQL = _history_sql(False, True, False)
 HISTORY_FEATURES_K9_SQL = _history_sql(True, True, True)
 
+HISTORY_FEATURES_BY_DAY_SQL = "WITH " + CLICKS_CTE + ",\n" + ",\n".join(
+    f"h{i} AS (SELECT {_part(ks)}, d, " + ", ".join(
+        f"CAST(sum(CASE WHEN day >= d - {g} THEN 1 END) AS BIGINT) AS q{g}, "
+        f"CAST(sum(CASE WHEN day >= d - {g} THEN coalesce(is_trade, 0) END) AS BIGINT) AS c{g}" for g in HISTORY_GAPS)
+    + f" FROM clicks JOIN range(0, 8) AS days(d) ON day BETWEEN d - 7 AND d - 1 GROUP BY {_part(ks)}, d)"
+    for i, ks in enumerate(K9)) + (
+    "\nSELECT t.instance_id, t.day, t.user_id, t.item_id, t.shop_id, t.item_brand_id,\n  " + ",\n  ".join(
+        f"h{i}.q{g} AS {key_name(ks)}_{g}_query, h{i}.c{g} AS {key_name(ks)}_{g}_conver"
+        for g in HISTORY_GAPS for i, ks in enumerate(K9))
+    + "\nFROM (SELECT * FROM clicks WHERE day BETWEEN 0 AND 7) t\n" + "\n".join(
+        f"LEFT JOIN h{i} ON t.day = h{i}.d AND " + " AND ".join(f"t.{k} = h{i}.{k}" for k in ks)
+        for i, ks in enumerate(K9)))
+
 USER_CLICK_HISTORY_SLICE_SQL = "WITH " + CLICKS_CTE + """,
 hist AS (
   SELECT user_id,

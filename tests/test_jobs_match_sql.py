@@ -32,6 +32,7 @@ CASES = [
     ("history_count", jobs.history_count, ref.HISTORY_COUNT_SQL),
     ("history_conversions", jobs.history_conversions, ref.HISTORY_CONVERSIONS_SQL),
     ("history_features_k9", jobs.history_features_k9, ref.HISTORY_FEATURES_K9_SQL),
+    ("history_features_by_day", jobs.history_features_by_day, ref.HISTORY_FEATURES_BY_DAY_SQL),
     ("user_click_history_slice", jobs.user_click_history_slice, ref.USER_CLICK_HISTORY_SLICE_SQL),
     ("group_count_distinct", jobs.group_count_distinct, ref.GROUP_COUNT_DISTINCT_SQL),
     ("group_mean", jobs.group_mean, ref.GROUP_MEAN_SQL),
