@@ -54,7 +54,7 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How usual the word pairs of every document are in the corpus."""
+    """How usual the words of every document are after those before them, by all other documents."""
     return score_documents(read_table(spark, data_dir, "documents"))
 
 

@@ -10,6 +10,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -174,11 +175,34 @@ def test_fingerprints_find_what_is_alike(spark):
     assert found == {(0, 0), (0, 1)}
 
 
-def test_language_model_backs_off(spark):
-    docs = spark.createDataFrame([(1, "a b"), (2, "a c"), (3, None)], "doc_id long, text string")
-    found = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
-    assert found[1].log_score == pytest.approx(np.log(2 / 3) + np.log(0.4 * 1 / 4))
-    assert (found[3].n_words, found[3].log_score, found[3].per_word) == (0, 0.0, None)
+def score_by_the_other_texts(texts, i, order):
+    """The score of text ``i``, by counting the runs of all others one by one."""
+    def runs(t):
+        words = ["<s>", *t.lower().split()]
+        return [tuple(words[a:b]) for b in range(1, len(words) + 1) for a in range(max(0, b - order), b)]
+    others = Counter(r for k, t in enumerate(texts) if k != i for r in runs(t) if t.split())
+    n_others = sum(len(t.split()) for k, t in enumerate(texts) if k != i)
+
+    def share(run):
+        if len(run) == 1:
+            return max(others[run], 0.5) / n_others
+        return others[run] / others[run[:-1]] if others[run] else 0.4 * share(run[1:])
+    words = ["<s>", *texts[i].lower().split()]
+    return sum(np.log(share(tuple(words[max(0, b - order):b]))) for b in range(2, len(words) + 1))
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_backs_off_to_what_other_texts_have(spark, order):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice("abcdE") for _ in range(rng.randrange(1, 30))) for _ in range(12)]
+    texts += ["only here only here only here", texts[0], "", "a"]
+    docs = spark.createDataFrame([*enumerate(texts), (None, "a b")], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_documents(docs, order).collect()}
+    assert len(found) == len(texts)
+    for i, t in enumerate(texts):
+        assert found[i].n_words == len(t.split())
+        assert found[i].log_score == pytest.approx(score_by_the_other_texts(texts, i, order))
+    assert (found[14].log_score, found[14].per_word) == (0.0, None)
 
 
 @pytest.mark.parametrize("operator", [
