@@ -78,11 +78,13 @@ class PageBlocks(HTMLParser):
         if around or unseen or (about and tag not in ("html", "body", "article", "main") and SURROUNDINGS.search(about)):
             self.skipped, self.depth = tag, 1
         elif tag in REGIONS:
-            self.regions += 1
-            inside = tag in ("article", "main") or self.open[-1][1]
-            self.open.append((self.regions, inside))
-            if inside:
-                self.articles.add(self.regions)
+            region, inside = self.open[-1]
+            if not inside:  # what is in an article is kept or dropped with it
+                self.regions += 1
+                region, inside = self.regions, tag in ("article", "main")
+                if inside:
+                    self.articles.add(region)
+            self.open.append((region, inside))
 
     def handle_endtag(self, tag):
         if self.skipped:

@@ -164,6 +164,18 @@ def test_main_text_is_the_article():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+LONG = "A long paragraph of an article that was made up for this test and goes on for quite a while. " * 4
+
+
+def test_sections_and_tables_of_an_article_stay():
+    cells = "".join(f"<tr><td>{k}</td><td>{k * k}</td></tr>" for k in range(5))
+    html = (f"<body><article><h1>Title</h1><p>{LONG}<section><h2>Short</h2><p>Yes.</section><p>{LONG}"
+            f"<table>{cells}</table><section><p>No.</section></article><section><p>Else</section>")
+    found = main_text.main_text(html).split("\n\n")
+    assert found == ["Title", LONG.strip(), "Short", "Yes.", LONG.strip(),
+                     *(str(x) for k in range(5) for x in (k, k * k)), "No."]
+
+
 def test_fingerprints_find_what_is_alike(spark):
     long = " the ".join(text(i, 3) for i in range(80))
     assert spot_signatures.fingerprint(long) == spot_signatures.fingerprint(long)
