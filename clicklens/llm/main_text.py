@@ -3,15 +3,19 @@
 The page is parsed as a stream of events into blocks, the lines of what a reader
 sees. Each block has a ratio of characters to tags. The ratios are smoothed by a
 Gaussian, and blocks above their standard deviation are content. A region of the
-page (an article, a section, the body's own blocks) is kept as a whole if it has
-content, so that an article's short lines survive. Elements that are never part of
-an article, by their name or by what their class, id or role says, are left out.
+page (an outermost article, a section outside of articles, the body's own blocks) is
+kept as a whole if it has content, so that an article's short lines, sections and
+tables survive. Elements that are never part of an article, by their name or by what
+their class, id or role says, are left out. Elements end where HTML ends them, also
+without an end tag.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +32,49 @@ BLOCKS = frozenset("""
     address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5
     h6 hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()) | LEFT_OUT
 REGIONS = frozenset(("article", "main", "section", "td"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may stand in a head; any other one ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Blocks that may stand in a paragraph; any other one ends it.
+IN_PARAGRAPH = frozenset("""
+    script style noscript template button select textarea iframe object svg math canvas audio video""".split())
+CELLS = frozenset(("td", "th"))
+ROWS = CELLS | {"tr"}
+ROW_GROUPS = ROWS | {"thead", "tbody", "tfoot", "caption"}
+#: What a start tag ends if it is still open, and the elements beyond which it ends nothing.
+ENDS = ({t: (CELLS, frozenset(("table", "tr"))) for t in CELLS} | {"tr": (ROWS, frozenset(("table",)))}
+        | {t: (ROW_GROUPS, frozenset(("table",))) for t in ("thead", "tbody", "tfoot")}
+        | {"li": (frozenset(("li",)), frozenset("ul ol menu table td th".split()))}
+        | {t: (frozenset(("dt", "dd")), frozenset("dl table td th".split())) for t in ("dt", "dd")})
+PARAGRAPH = frozenset("p"), frozenset("table td th caption button object template".split())
+#: Elements that an end tag from inside doesn't end, unless it belongs to a table.
+CLOSED = frozenset("table td th caption object template".split())
 #: Words of a class, id or role that mark what surrounds an article.
 SURROUNDINGS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|side|widget|"
     r"footer|header|masthead|comments?|replies|disqus|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"share|sharing|social|related|recommended|pagination|pager|search|login|signup|complementary|contentinfo|"
     r"navigation|alert|dialog|hidden)(?:$|[\s_-])", re.I)
+#: Whole names of classes and roles that also inside an article mark what isn't part of it.
+NEVER_ARTICLE = frozenset("""
+    ad ads advert advertisement advertising sidebar breadcrumb breadcrumbs comments comment-list comments-area
+    related-posts related-articles share-buttons social-share sharedaddy newsletter-signup cookie-banner
+    cookie-notice pagination navbar navigation complementary contentinfo search""".split())
 
 SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 SMOOTHING /= SMOOTHING.sum()
 
 
+class Element(NamedTuple):
+    """An open element: its region, and whether it is in an article and its text is wanted."""
+
+    tag: str
+    region: int
+    article: bool
+    shown: bool
+
+
 class PageBlocks(HTMLParser):
     """Collects ``blocks``: (text, tags, region) in page order."""
 
@@ -48,62 +83,95 @@ class PageBlocks(HTMLParser):
         self.blocks: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = self.regions = 0
-        self.open = [(0, False)]  # the regions around this place, and whether each is an article
+        self.open = [Element("", 0, False, True)]
+        self.count: Counter[str] = Counter()  # of the open elements, by name
         self.articles: set[int] = set()
-        self.skipped, self.depth = "", 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self.tags, self.open[-1][0]))
+            self.blocks.append((text, self.tags, self.open[-1].region))
         self.text, self.tags = [], 0
 
+    def end(self, tags: frozenset[str], within: frozenset[str], last: bool = False) -> None:
+        """End the innermost open element of ``tags`` (or the outermost, if ``last``), but none around one of ``within``."""
+        if not any(self.count[t] for t in tags):
+            return
+        found = 0
+        for at in range(len(self.open) - 1, 0, -1):
+            tag = self.open[at].tag
+            if tag in tags:
+                found = at
+                if not last:
+                    break
+            elif tag in within:
+                break
+        if found:
+            if any(e.shown and e.tag in BLOCKS for e in self.open[found:]):
+                self.end_block()
+            self.count.subtract(e.tag for e in self.open[found:])
+            del self.open[found:]
+
+    def surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an element that starts here is never part of an article."""
+        article = self.open[-1].article
+        if tag in LEFT_OUT and not (tag == "header" and article):  # an article's header has its title
+            return True
+        if any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs):
+            return True
+        if tag in ("html", "body", "article", "main"):
+            return False
+        if article:
+            return tag not in HEADINGS and any(
+                not NEVER_ARTICLE.isdisjoint(v.lower().split()) for k, v in attrs if v and k in ("class", "role"))
+        about = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        return bool(about and SURROUNDINGS.search(about))
+
     def handle_starttag(self, tag, attrs):
-        if self.skipped:
-            if self.skipped == "p" and tag in BLOCKS:  # a paragraph ends where a block begins
-                self.skipped = ""
-            else:
-                self.depth += tag == self.skipped
-                return
-        if tag in BLOCKS:
-            self.end_block()
-        elif tag == "br":
-            self.text.append(" ")
-        self.tags += 1
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.end(frozenset(("head",)), frozenset())
+        if tag in BLOCKS and tag not in IN_PARAGRAPH:
+            self.end(*PARAGRAPH)
+        if tag in ENDS:
+            self.end(*ENDS[tag], last=True)
+        around = self.open[-1]
+        if around.shown:
+            if tag in BLOCKS:
+                self.end_block()
+            elif tag == "br":
+                self.text.append(" ")
+            self.tags += 1
         if tag in VOID:
             return
-        about = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        unseen = any(k in ("hidden",) or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        around = tag in LEFT_OUT and not (tag == "header" and self.open[-1][1])  # an article's header has its title
-        if around or unseen or (about and tag not in ("html", "body", "article", "main") and SURROUNDINGS.search(about)):
-            self.skipped, self.depth = tag, 1
-        elif tag in REGIONS:
-            region, inside = self.open[-1]
-            if not inside:  # what is in an article is kept or dropped with it
-                self.regions += 1
-                region, inside = self.regions, tag in ("article", "main")
-                if inside:
-                    self.articles.add(region)
-            self.open.append((region, inside))
+        shown = around.shown and not self.surrounds(tag, attrs)
+        if shown and tag not in BLOCKS:
+            return  # its end changes nothing
+        region, article = around.region, around.article
+        if shown and tag in REGIONS and not article:
+            self.regions += 1
+            region, article = self.regions, tag in ("article", "main")
+            if article:
+                self.articles.add(region)
+        self.open.append(Element(tag, region, article, shown))
+        self.count[tag] += 1
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            return
-        if tag in BLOCKS:
-            self.end_block()
-        self.tags += 1
-        if tag in REGIONS and len(self.open) > 1:
-            self.open.pop()
+        shown = self.open[-1].shown
+        within = frozenset(("table",)) - {tag} if tag in ROW_GROUPS or tag == "table" else CLOSED - {tag}
+        self.end(frozenset((tag,)), within)
+        if shown:
+            if tag in BLOCKS:
+                self.end_block()
+            self.tags += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag in VOID:
             self.handle_starttag(tag, attrs)
 
     def handle_data(self, data):
-        if not self.skipped:
+        if self.open[-1].tag == "head" and data.strip():
+            self.end(frozenset(("head",)), frozenset())
+        if self.open[-1].shown:
             self.text.append(data)
 
 

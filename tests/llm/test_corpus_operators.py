@@ -176,6 +176,25 @@ def test_sections_and_tables_of_an_article_stay():
                      *(str(x) for k in range(5) for x in (k, k * k)), "No."]
 
 
+def test_names_of_an_articles_own_parts_do_not_drop_them():
+    html = (f"<article><div class='entry-header'><h1>Title</h1></div><p>{LONG}</p><h2 id='side-effects' class='search'>Effects"
+            f"</h2><section id='related-work'><p>Work</p></section><div class='x sidebar'>Other</div></article>")
+    assert main_text.main_text(html).split("\n\n") == ["Title", LONG.strip(), "Effects", "Work"]
+
+
+@pytest.mark.parametrize("html", [
+    "<table><tr><td class='sidebar'>Other<td>{}</table>",
+    "<table><tr class='menu'><td>Other<tr><td>{}</table>",
+    "<ul><li class='menu-item'>Other</ul><article>{}</article>",
+    "<ul><li class='menu-item'>Other<ul><li>Inner</ul><li>{}</ul>",
+    "<dl><dt class='ads'>Other<dd>{}</dl>",
+    "<div><p class='share'>Other <button>Go</button> more</div><article>{}</article>",
+    "<head><title>Other</title><body><article>{}</article>",
+    "<article><table><tr><td></div>{}</table></article>"])
+def test_elements_without_end_tags_end_where_html_ends_them(html):
+    assert main_text.main_text(html.format(LONG)) == LONG.strip()
+
+
 def test_fingerprints_find_what_is_alike(spark):
     long = " the ".join(text(i, 3) for i in range(80))
     assert spot_signatures.fingerprint(long) == spot_signatures.fingerprint(long)
