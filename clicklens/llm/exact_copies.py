@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.llm.bit_filter import mark_possible, without_ids
+from clicklens.llm.bit_filter import mark_possible, row_key, surplus_rows, without_rows
 from clicklens.llm.tables import stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -30,15 +30,15 @@ def without_white_space(text: Column) -> Column:
 def find_copies(docs: DataFrame, hash_all: bool = False) -> DataFrame:
     """One row per row of ``docs`` that has a copy: which row of its group stays.
 
-    Columns: ``doc_id``, ``keep_id``, ``group_size`` and ``text_sha256`` (of the
-    text without white space). The longest original text stays, of equally long
+    Columns: ``doc_id``, ``keep_id``, ``group_size``, ``text_sha256`` (of the text
+    without white space), and the row keys ``row`` and ``keep_row``. The longest original text stays, of equally long
     ones that with the smallest ``doc_id`` (a missing one is smallest). Empty
     and null texts are copies of each other. Rows that repeat a ``doc_id`` are
     counted one by one. With ``hash_all``, unique rows are hashed and returned
     too, as groups of one.
     """
     bare = without_white_space(F.col("text"))
-    rows = (docs.select("doc_id", F.coalesce(F.char_length("text"), F.lit(0)).alias("chars"), bare.alias("bare"))
+    rows = (docs.select("doc_id", row_key().alias("row"), F.coalesce(F.char_length("text"), F.lit(0)).alias("chars"), bare.alias("bare"))
             .withColumn("bare_chars", F.char_length("bare")))
     outline = stored(rows.select("bare_chars", F.xxhash64(F.substring("bare", 1, HEAD)).alias("head")),
                      "text-outlines")
@@ -48,20 +48,23 @@ def find_copies(docs: DataFrame, hash_all: bool = False) -> DataFrame:
              .select(F.xxhash64("bare_chars", "head").alias("key")))
     marked = mark_possible(rows, F.xxhash64("bare_chars", F.xxhash64(F.substring("bare", 1, HEAD))), heads)
     hashed = stored((marked if hash_all else marked.where("possible")).select(
-        "doc_id", "chars", "possible", F.sha2("bare", 256).alias("text_sha256")), "text-hashes")
+        "doc_id", "row", "chars", "possible", F.sha2("bare", 256).alias("text_sha256")), "text-hashes")
 
-    first = F.min(F.struct((-F.col("chars")).alias("chars"), "doc_id"))["doc_id"]
+    first = F.min(F.struct((-F.col("chars")).alias("chars"), "doc_id", "row"))
     groups = stored(hashed.where("possible").groupBy("text_sha256")
-                    .agg(first.alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-                    .where("group_size > 1"), "copy-groups")
+                    .agg(first.alias("keep"), F.count(F.lit(1)).alias("group_size"))
+                    .where("group_size > 1")
+                    .select("text_sha256", "group_size", F.col("keep.doc_id").alias("keep_id"),
+                            F.col("keep.row").alias("keep_row")), "copy-groups")
     copies = (hashed.where("possible").join(groups, "text_sha256", "left" if hash_all else "inner")
               .select("doc_id", F.when(F.col("group_size") > 1, F.col("keep_id")).otherwise(F.col("doc_id"))
                       .alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                      "text_sha256"))
+                      "text_sha256", "row", F.coalesce("keep_row", "row").alias("keep_row")))
     if not hash_all:
         return copies
     unique = hashed.where("not possible").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256",
+        "row", F.col("row").alias("keep_row"))
     return copies.unionByName(unique)
 
 
@@ -72,6 +75,5 @@ def copy_digest(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns as they were."""
-    copies = find_copies(docs)
-    return without_ids(docs, stored(copies.where("doc_id <> keep_id or keep_id is null").select("doc_id"), "dropped"))
+    """``docs`` with exactly one row of each group of equal texts, all columns as they were."""
+    return without_rows(docs, stored(surplus_rows(find_copies(docs)), "dropped"))

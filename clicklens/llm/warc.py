@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition, WriterCommitMessage)
 
-from clicklens.llm.bit_filter import without_ids
+from clicklens.llm.bit_filter import row_key, without_rows
 from clicklens.llm.tables import stored
 from clicklens.session import new_run_dir
 
@@ -205,7 +205,7 @@ def archive_pages(pages: DataFrame, path: str) -> None:
     """
     register(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
-    about = stored(pages.select("page_id", "url", F.octet_length(html).cast("long").alias("payload_length"),
+    about = stored(pages.select("page_id", "url", row_key("page_id", "html").alias("row"), F.octet_length(html).cast("long").alias("payload_length"),
                                 F.sha2(html, 256).alias("digest")), "page-digests")
     first = stored(about.where(F.col("payload_length") >= LEAST_REVISITED).groupBy("digest")
                    .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"), "page-firsts")
@@ -218,7 +218,8 @@ def archive_pages(pages: DataFrame, path: str) -> None:
                            F.concat(F.lit("sha256:"), digest).alias("payload_digest"),
                            "payload_length", payload.cast("binary").alias("payload"))
 
-    full = (without_ids(pages.select("page_id", "url", "html"), again, "page_id")
+    referring = again.select("page_id", "row", F.lit(False).alias("stays")).distinct()
+    full = (without_rows(pages.select("page_id", "url", "html"), referring, "page_id", "html")
             .withColumn("payload_length", F.octet_length(html).cast("long")))
     (records(full, "response", F.lit(None), F.sha2(html, 256), html)
      .unionByName(records(again, "revisit", F.concat(F.lit("<urn:page:"), F.col("first"), F.lit(">")),

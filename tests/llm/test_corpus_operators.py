@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clicklens.llm import (bit_filter, byte_bpe, components, exact_copies, language_model, main_text, near_copies,
                            packing, spot_signatures, token_file, toxicity, warc)
@@ -131,7 +132,24 @@ def test_components_of_a_long_chain(spark):
 
 def test_rows_without_an_id_are_not_dropped(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "doc_id long, text string")
-    assert bit_filter.without_ids(rows, rows.where("doc_id = 2")).count() == 2
+    dropped = rows.where("doc_id = 2").select("doc_id", bit_filter.row_key().alias("row"), F.lit(False).alias("stays"))
+    assert bit_filter.without_rows(rows, dropped).count() == 2
+
+
+@pytest.mark.parametrize("drop", [exact_copies.drop_copies, near_copies.drop_near_copies])
+def test_one_row_of_each_group_stays_if_ids_repeat(spark, drop):
+    a, b, c, d = (text(50 + k, 40) for k in range(4))
+    rows = [(3, a), (5, a), (5, b), (7, c), (7, c), (None, d), (None, d), (None, text(60, 40)), (8, text(61, 40))]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter({r: 1 for r in rows if r != (5, a)})
+
+
+def test_every_page_has_a_record_if_ids_repeat(spark):
+    a, b = "<p>a</p>" * 50, "<p>b</p>" * 50
+    pages = spark.createDataFrame([(3, "u", a), (5, "v", a), (5, "w", b), (5, "v", a)], "page_id long, url string, html string")
+    found = Counter((r.page_id, r.record_type, r.payload_digest) for r in warc.archive_digest(pages).collect())
+    digest = {t: hashlib.sha256(t.encode()).hexdigest() for t in (a, b)}
+    assert found == {(3, "response", digest[a]): 1, (5, "revisit", digest[a]): 2, (5, "response", digest[b]): 1}
 
 
 def test_toxicity_is_learned_from_documents_and_located(spark):
