@@ -144,6 +144,14 @@ def test_one_row_of_each_group_stays_if_ids_repeat(spark, drop):
     assert Counter(map(tuple, kept)) == Counter({r: 1 for r in rows if r != (5, a)})
 
 
+def test_near_copies_are_linked_if_one_has_no_id(spark):
+    rows = [(None, BASE), (4, BASE), (2, BASE + " "), (9, with_edit(BASE, 50)), (1, text(70, 50))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.component_id, r.kept) for r in near_copies.near_copy_digest(docs).collect()}
+    assert found == {None: (2, False), 4: (2, False), 2: (2, True), 9: (2, False), 1: (1, True)}
+    assert {r.doc_id for r in near_copies.drop_near_copies(docs).collect()} == {1, 2}
+
+
 def test_every_page_has_a_record_if_ids_repeat(spark):
     a, b = "<p>a</p>" * 50, "<p>b</p>" * 50
     pages = spark.createDataFrame([(3, "u", a), (5, "v", a), (5, "w", b), (5, "v", a)], "page_id long, url string, html string")
