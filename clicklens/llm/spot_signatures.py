@@ -2,6 +2,9 @@
 
 Common words are spread evenly through running text but rare in menus and
 lists. Each one is an anchor; it and the next content words form a signature.
+Texts with few anchors would have few signatures, so single words are signatures as
+well, of which fewer are taken the more anchors there are. A word's hash decides
+whether it is taken, so that similar texts take the same ones.
 The fingerprint is the set of a text's signatures, and the likeness of two
 fingerprints is the Jaccard similarity of the sets.
 """
@@ -28,8 +31,8 @@ COMMON = frozenset("""
     como con del el los las más no para por se su y""".split())
 #: Content words in a signature, and bytes of its hash.
 CHAIN, BYTES = 2, 3
-#: Texts of fewer words have too few anchors; each of their words is a signature.
-SHORT = 40
+#: Up to so many anchors, each word is a signature; with k times as many, one word in k * k is.
+FEW = 12
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,8 +45,7 @@ def _word(word: str) -> int:
 def fingerprint(text: str | None) -> str:
     """The sorted signatures of a whole text, in base64, four characters each.
 
-    In short texts, and where no anchor has content words after it, every word is
-    a signature; a text without words has its own hash as the only one.
+    A text without words has its own hash as the only one.
     """
     text = text or ""
     known = once("spots", lambda: Remembered(_word, 400_000))
@@ -58,8 +60,11 @@ def fingerprint(text: str | None) -> str:
     for k in range(CHAIN):
         signatures = (signatures ^ hashes[content[after + k]]) * MIX
         signatures ^= signatures >> np.uint64(32)
-    if len(words) < SHORT or not len(signatures):
-        signatures = hashes * MIX if words else np.array([xxhash.xxh3_64_intdigest(text)], np.uint64)
+    share = min(1.0, (FEW / max(1, len(signatures))) ** 2)
+    taken = hashes[(hashes >> np.uint64(1) & np.uint64(0xFFFFFFFF)) < share * 2 ** 32]
+    signatures = np.append(signatures, taken * MIX)
+    if not words:
+        signatures = np.array([xxhash.xxh3_64_intdigest(text)], np.uint64)
     short = np.unique(signatures >> np.uint64(64 - 8 * BYTES)).astype(">u4")
     return base64.b64encode(short.view(np.uint8).reshape(-1, 4)[:, 4 - BYTES:].tobytes()).decode()
 

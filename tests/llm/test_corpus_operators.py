@@ -232,6 +232,14 @@ def test_fingerprints_find_what_is_alike(spark):
     assert found == {(0, 0), (0, 1)}
 
 
+@pytest.mark.parametrize("n", [2, 10, 39, 40, 41, 80, 300, 2000])
+@pytest.mark.parametrize("every", [2, 4, 1000])
+def test_fingerprints_of_near_copies_are_alike_at_any_length(n, every):
+    words = [f"{w}{k % 97}" if k % every else "the" for k, w in enumerate(text(n, n).split())]
+    shorter = spot_signatures.fingerprint(" ".join(words[:-1]))
+    assert spot_signatures.likeness(spot_signatures.fingerprint(" ".join(words)), shorter) >= min(0.8, 1 - 1 / n)
+
+
 def score_by_the_other_texts(texts, i, order):
     """The score of text ``i``, by counting the runs of all others one by one."""
     def runs(t):
