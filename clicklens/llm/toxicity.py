@@ -23,13 +23,13 @@ from clicklens.llm.tables import map_batches
 from clicklens.llm.tokenize import Remembered
 
 #: Labelled rows that the model is fitted on; all rows are scored.
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 12_000
 #: Documents that must have a word or beginning before it gets a weight.
 LEAST_DOCUMENTS = 4
 #: Characters of the beginnings.
 BEGINNINGS = (4, 5)
 #: Gradient steps, their size, and the documents' worth of evidence that a weight must outdo.
-STEPS, RATE, EVIDENCE = 150, 0.15, 1.5
+STEPS, RATE, EVIDENCE = 300, 0.15, 1.5
 #: Score from which a document or a sentence is toxic.
 THRESHOLD = 0.3
 #: The bias of a model without examples.

@@ -170,6 +170,12 @@ def test_toxicity_is_learned_from_documents_and_located(spark):
         assert all("scoundrel" in s for s in r.offending)
 
 
+def test_toxicity_learns_from_twelve_thousand_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (len(texts), len(toxic)))
+    docs = spark.range(12_500).selectExpr("id as doc_id", "'made up' as text", "cast(id % 2 as int) as toxic")
+    assert toxicity.train(docs.drop("toxic"), docs.drop("text")) == (12_000, 12_000)
+
+
 def test_archives_refer_to_repeated_payloads(spark):
     page = "<p>é</p>" * 30
     pages = spark.createDataFrame([(3, "u", page), (1, "v", page), (2, None, "short"), (4, "w\r\nx", "short"), (5, "", None)],
