@@ -15,6 +15,8 @@ from clicklens.llm.language_model import score_documents
 from clicklens.llm.main_text import extract_main_text
 from clicklens.llm.near_copies import near_copy_digest
 from clicklens.llm.packing import pack_documents
+from clicklens.llm.phrases import collocations
+from clicklens.llm.quality import quality_scores
 from clicklens.llm.tables import read_table
 from clicklens.llm.token_file import token_file_digest
 from clicklens.llm.tokenize import tokenizer_path
@@ -66,3 +68,13 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that are equal but for white space, and which of each stays."""
     return copy_digest(read_table(spark, data_dir, "documents"))
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every document is written, as learned from labelled ones."""
+    return quality_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))
