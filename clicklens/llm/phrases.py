@@ -20,6 +20,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,10 @@ from clicklens.llm.tables import stored
 #: Characters that end a piece; no phrase reaches across them.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 TO_PIECES = bytes.maketrans(BREAKS + b"\t", b"." * len(BREAKS) + b" ")
-#: Bytes of text whose runs are counted together before they are sent.
-STRETCH = 8 << 20
+#: Characters of text whose runs are counted together before they are sent.
+STRETCH = 16 << 20
+#: Rows of counts in a batch.
+ROWS_SENT = 20_000
 #: Bits of the table of frequent runs: 8 MB, however many runs there are.
 BITS = 1 << 26
 #: Slices of a language whose best phrases are found first.
@@ -53,23 +56,38 @@ def run_hashes(lang: str, words: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def count_stretch(lang: str, tokens: list[bytes], size: int, frequent: np.ndarray | None) -> tuple[list[str], np.ndarray]:
-    """The distinct runs of ``size`` words that may be frequent, and how often ``tokens`` has them."""
-    ids: defaultdict[bytes, int] = defaultdict(count().__next__)
-    ids[b"."]  # has the number 0
-    at = np.fromiter(map(ids.__getitem__, tokens), np.int64, len(tokens))
-    if size == 1:
-        return [w.decode("utf-8") for w in list(ids)[1:]], np.bincount(at, minlength=len(ids))[1:]
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, ids), np.uint64, len(ids))[at]
-    place = run_hashes(lang, words, size - 1) & np.uint64(BITS - 1)
-    known = (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    breaks = np.append(0, np.cumsum(at == 0))
-    starts = np.flatnonzero(known[:-1] & known[1:] & (breaks[size:] == breaks[:-size]))
-    runs = at[starts]
-    for k in range(1, size):  # numbers of the runs so far stay small, so no product passes 64 bits
-        runs = np.unique(runs, return_inverse=True)[1] * len(ids) + at[starts + k]
-    _, first, n = np.unique(runs, return_index=True, return_counts=True)
-    return [b" ".join(tokens[s: s + size]).decode("utf-8") for s in starts[first]], n
+class Stretch:
+    """The texts of one language that are counted together, as numbers of their distinct words."""
+
+    def __init__(self):
+        self.ids: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self.ids[b"."]  # has the number 0
+        self.texts: list[np.ndarray] = []
+
+    def add(self, text: str) -> None:
+        words = words_and_breaks(text)
+        words.append(b".")
+        self.texts.append(np.fromiter(map(self.ids.__getitem__, words), np.int32, len(words)))
+
+    def count(self, lang: str, size: int, frequent: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
+        """The distinct runs of ``size`` words that may be frequent, and how often the texts have them."""
+        at = np.concatenate(self.texts).astype(np.int64)
+        words = pa.array(list(self.ids), pa.binary()).cast(pa.string())
+        if size == 1:
+            return words[1:], np.bincount(at, minlength=len(words))[1:]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.ids), np.uint64, len(words))[at]
+        place = run_hashes(lang, hashes, size - 1) & np.uint64(BITS - 1)
+        known = (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        breaks = np.append(0, np.cumsum(at == 0))
+        starts = np.flatnonzero(known[:-1] & known[1:] & (breaks[size:] == breaks[:-size]))
+        runs = at[starts]
+        for k in range(1, size):  # numbers of the runs so far stay small, so no product passes 64 bits
+            if k > 1:
+                runs = np.unique(runs, return_inverse=True)[1]
+            runs = runs * len(words) + at[starts + k]
+        _, first, n = np.unique(runs, return_index=True, return_counts=True)
+        first = starts[first]
+        return pc.binary_join_element_wise(*(words.take(pa.array(at[first + k])) for k in range(size)), " "), n
 
 
 def count_runs(docs: DataFrame, size: int, frequent: np.ndarray | None = None) -> DataFrame:
@@ -79,26 +97,24 @@ def count_runs(docs: DataFrame, size: int, frequent: np.ndarray | None = None) -
     """
     sent = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def flush(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
-        for lang, tokens in held.items():
-            runs, n = count_stretch(lang, tokens, size, sent.value)
-            for k in range(0, len(runs), 50_000):
-                part = runs[k: k + 50_000]
-                yield pa.record_batch([pa.array([lang] * len(part), pa.string()), pa.array(part, pa.string()),
-                                       pa.array(n[k: k + 50_000])], ["lang", "phrase", "n"])
+    def flush(held: dict[str, Stretch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in held.items():
+            runs, n = texts.count(lang, size, sent.value)
+            for k in range(0, len(runs), ROWS_SENT):
+                part = runs[k: k + ROWS_SENT]
+                yield pa.record_batch([pa.repeat(lang, len(part)), part, pa.array(n[k: k + ROWS_SENT])],
+                                      ["lang", "phrase", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, gathered = defaultdict(list), 0
+        held, gathered = defaultdict(Stretch), 0
         for batch in batches:
             for lang, text in zip(*batch.columns):
                 text = text.as_py()
-                tokens = held[lang.as_py()]
-                tokens += words_and_breaks(text)
-                tokens.append(b".")
+                held[lang.as_py()].add(text)
                 gathered += len(text)
                 if gathered >= STRETCH:
                     yield from flush(held)
-                    held, gathered = defaultdict(list), 0
+                    held, gathered = defaultdict(Stretch), 0
         yield from flush(held)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")), "text").where("text is not null")
