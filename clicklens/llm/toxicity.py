@@ -10,17 +10,16 @@ words are trained through this formula from the labels of whole documents
 from __future__ import annotations
 
 import re
-from array import array
-from collections import Counter
 from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.llm.tables import map_batches
-from clicklens.llm.tokenize import Remembered
+from clicklens.llm.tokenize import Remembered, once
 
 #: Labelled rows that the model is fitted on; all rows are scored.
 TRAINING_ROWS = 12_000
@@ -30,6 +29,8 @@ LEAST_DOCUMENTS = 4
 BEGINNINGS = (4, 5)
 #: Gradient steps, their size, and the documents' worth of evidence that a weight must outdo.
 STEPS, RATE, EVIDENCE = 300, 0.15, 1.5
+#: Features that a gradient step handles at once.
+AT_ONCE = 1 << 20
 #: Score from which a document or a sentence is toxic.
 THRESHOLD = 0.3
 #: The bias of a model without examples.
@@ -37,6 +38,7 @@ NEVER = -30.0
 
 WORD_OR_END = re.compile(r"\w+|[.!?\n]")
 ENDS = (".", "!", "?", "\n")
+NEXT = b"\xff\xff\xff\xff"
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 
 
@@ -45,10 +47,15 @@ def features(word: str) -> list[str]:
     return [word, *(word[:n] + "-" for n in BEGINNINGS if len(word) > n)]
 
 
+def feature_hash(feature: str) -> int:
+    """The number of a feature: 32 bits, so that examples stay small."""
+    return xxhash.xxh3_64_intdigest(feature) & 0xFFFFFFFF
+
+
 class SentenceModel:
-    """Weights of words and beginnings, and a bias, shared by all sentences."""
+    """Weights of words and beginnings, by their numbers, and a bias, shared by all sentences."""
 
-    def __init__(self, weights: dict[str, float], bias: float):
+    def __init__(self, weights: dict[int, float], bias: float):
         self.weights, self.bias = weights, bias
         self._terms = Remembered(self._term)
 
@@ -56,7 +63,7 @@ class SentenceModel:
         return SentenceModel, (self.weights, self.bias)
 
     def _term(self, word: str) -> float:
-        return np.inf if word in ENDS else sum(self.weights.get(f, 0.0) for f in features(word))
+        return np.inf if word in ENDS else sum(self.weights.get(feature_hash(f), 0.0) for f in features(word))
 
     def score(self, text: str) -> float:
         """The probability that a sentence of ``text`` is toxic; 0 for a text without words."""
@@ -76,69 +83,96 @@ class SentenceModel:
         return [s for p, s in scored if p >= THRESHOLD] or [max(scored)[1]]
 
 
-def fit(texts: Sequence[str], toxic: Sequence[int]) -> SentenceModel:
-    """Train on whole documents by gradient steps on the log loss of the noisy-or."""
+def example(text: str) -> bytes:
+    """The feature numbers of a whole text, 32 bits each, with ``NEXT`` after every sentence."""
+    known = once("toxic features", lambda: Remembered(
+        lambda w: NEXT if w in ENDS else np.array([feature_hash(f) for f in features(w)], "<u4").tobytes(), 200_000))
+    return b"".join(map(known.__getitem__, [*WORD_OR_END.findall(text.lower()), "."]))
+
+
+def fit(examples: Sequence[bytes], toxic: Sequence[int]) -> SentenceModel:
+    """Train on whole documents (see :func:`example`) by gradient steps on the log loss of the noisy-or."""
     label = np.asarray(toxic, float)
-    found = [WORD_OR_END.findall(t.lower()) for t in texts]
-    seen = Counter(f for words in found for f in {f for w in set(words).difference(ENDS) for f in features(w)})
-    index = {f: k for k, f in enumerate(sorted(f for f, n in seen.items() if n >= LEAST_DOCUMENTS))}
-    known = Remembered(lambda w: [index[f] for f in features(w) if f in index], 1 << 30)
-    feature, sentence, document = array("i"), array("i"), array("i")  # a feature's sentence, a sentence's document
-    for k, words in enumerate(found):
-        fresh = True
-        for w in words:
-            if w in ENDS:
-                fresh = True
-                continue
-            if fresh:
-                document.append(k)
-                fresh = False
-            here = known[w]
-            feature.extend(here)
-            sentence.extend([len(document) - 1] * len(here))
-    del found, seen, known
-    feature, sentence, document = (np.frombuffer(x, np.int32) if x else np.zeros(0, np.int32)
-                                   for x in (feature, sentence, document))
-    if not len(document):
+    end = np.frombuffer(NEXT, "<u4")[0]
+    seen = [np.unique(np.frombuffer(x, "<u4")) for x in examples]
+    known, n = np.unique(np.concatenate([np.zeros(0, "<u4"), *seen]), return_counts=True)
+    known = known[(n >= LEAST_DOCUMENTS) & (known != end)]
+    del seen, n
+    feature, size, sentences = [], [], np.zeros(len(label), np.int64)  # known features; how many each sentence has
+    for k, x in enumerate(examples):
+        numbers = np.frombuffer(x, "<u4")
+        ends = np.flatnonzero(numbers == end)
+        ends = ends[np.diff(ends, prepend=-1) > 1]  # without sentences that have no words
+        at = np.searchsorted(known, numbers)
+        there = known[np.minimum(at, len(known) - 1)] == numbers if len(known) else np.zeros(len(numbers), bool)
+        feature.append(at[there].astype(np.int32))
+        size.append(np.diff(np.append(0, np.cumsum(there))[ends], prepend=0))
+        sentences[k] = len(ends)
+    if not sentences.any():
         return SentenceModel({}, NEVER)
+    slices, held, first = [], 0, 0  # of whole documents, so that a step never holds a number for each word of all
+    for k, x in enumerate(feature, 1):
+        held += len(x)
+        if held >= AT_ONCE or k == len(feature):
+            slices.append((slice(first, k), np.concatenate(feature[first:k]), np.concatenate(size[first:k])))
+            held, first = 0, k
+    del feature, size
     rate = min(max(label.mean(), 0.001), 0.5)
-    weights = np.zeros(len(index) + 1)
-    weights[-1] = np.log(rate * len(label) / len(document))
-    penalty = np.append(np.full(len(index), EVIDENCE / len(label)), 0)
+    weights = np.zeros(len(known) + 1)
+    weights[-1] = np.log(rate * len(label) / sentences.sum())
+    penalty = np.append(np.full(len(known), EVIDENCE / len(label)), 0)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
-        logits = np.bincount(sentence, weights[feature], len(document)) + weights[-1]
-        total = np.bincount(document, np.logaddexp(0, logits), len(label))  # -log(1 - score of the document)
-        slope = np.where(label > 0, -1 / np.expm1(np.clip(total, 1e-9, 500)), 1.0) / len(label)
-        by_sentence = slope[document] / (1 + np.exp(-np.clip(logits, -500, 500)))
-        gradient = np.append(np.bincount(feature, by_sentence[sentence], len(index)), by_sentence.sum())
+        gradient = np.zeros_like(weights)
+        for documents, feature, size in slices:
+            toxic = label[documents]
+            document = np.repeat(np.arange(len(toxic)), sentences[documents])
+            sums = np.append(0.0, np.cumsum(weights[feature]))
+            logits = np.diff(sums[np.cumsum(size)], prepend=0.0) + weights[-1]
+            total = np.bincount(document, np.logaddexp(0, logits), len(toxic))  # -log(1 - score of the document)
+            slope = np.where(toxic > 0, -1 / np.expm1(np.clip(total, 1e-9, 500)), 1.0) / len(label)
+            by_sentence = slope[document] / (1 + np.exp(-np.clip(logits, -500, 500)))
+            gradient[:-1] += np.bincount(feature, np.repeat(by_sentence, size), len(known))
+            gradient[-1] += by_sentence.sum()
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient ** 2
-        size = RATE / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-7)
-        weights = weights - size * mean / (1 - 0.9 ** step)
-        weights = np.sign(weights) * np.maximum(0, np.abs(weights) - size * penalty)
-    return SentenceModel({f: float(weights[i]) for f, i in index.items() if weights[i]}, float(weights[-1]))
+        pace = RATE / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-7)
+        weights = weights - pace * mean / (1 - 0.9 ** step)
+        weights = np.sign(weights) * np.maximum(0, np.abs(weights) - pace * penalty)
+    used = np.flatnonzero(weights[:-1])
+    return SentenceModel(dict(zip(known[used].tolist(), weights[used].tolist())), float(weights[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SentenceModel:
     """Fit on at most ``rows`` labelled documents, chosen by a hash of ``doc_id``.
 
     Rows without a label, ``doc_id`` or text are no examples. Without any
-    example, no text is toxic.
+    example, no text is toxic. Executors turn texts into numbers, which are all that the driver gets.
     """
     chosen = (labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    examples = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                .orderBy("doc_id").limit(rows).toArrow())
-    return fit(examples["text"].to_pylist(), examples["toxic"].to_pylist())
+
+    def make() -> Callable:
+        def apply(batch):
+            yield pa.record_batch([batch.column(0), batch.column(1),
+                                   pa.array([example(t.as_py()) for t in batch.column(2)], pa.binary())],
+                                  ["doc_id", "toxic", "example"])
+        return apply
+
+    texts = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+             .select(F.col("doc_id").cast("string"), F.col("toxic").cast("int"), "text"))
+    examples = (map_batches(texts, make, "doc_id string, toxic int, example binary")
+                .orderBy("doc_id").limit(rows).select("toxic", "example").toArrow())
+    return fit([x.as_buffer() for x in examples["example"]], examples["toxic"].to_pylist())
 
 
 def score_documents(docs: DataFrame, model: SentenceModel) -> DataFrame:
     """Every row of ``docs`` with ``toxicity`` (0 to 1) and ``offending``, the toxic sentences of toxic texts.
 
-    Whole texts are scored; null and empty texts get 0.
+    Whole texts are scored; null and empty texts get 0. Columns of ``docs`` that have these names are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # a weight for each word of the bounded sample
+    docs = docs.drop("toxicity", "offending")
     names = docs.columns
 
     def make() -> Callable:
@@ -162,7 +196,10 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score all documents by a model that never saw the labels of the held-out quarter."""
+    """Score all documents by a model that never saw the labels of the held-out quarter.
+
+    Null and empty texts get the score 0. Repeated rows stay, and an empty table gives an empty result.
+    """
     model = train(docs, labels.where(~held_out()))
     return score_documents(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),

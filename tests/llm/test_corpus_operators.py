@@ -163,8 +163,9 @@ def test_every_page_has_a_record_if_ids_repeat(spark):
 def test_toxicity_is_learned_from_documents_and_located(spark):
     def made(i):
         return text(i, 30) + ". " + (f"you {('scoundrel', 'scoundrels')[i % 2]} there. " if i % 4 == 0 else "") + text(5000 + i, 20)
-    model = toxicity.fit([made(i) for i in range(600)], [i % 4 == 0 for i in range(600)])
-    new = spark.createDataFrame([(i, made(i)) for i in range(600, 700)] + [(0, None)], "doc_id long, text string")
+    model = toxicity.fit([toxicity.example(made(i)) for i in range(600)], [i % 4 == 0 for i in range(600)])
+    new = spark.createDataFrame([(i, made(i), "x") for i in range(600, 700)] + [(0, None, None)],
+                                "doc_id long, text string, toxicity string")
     for r in toxicity.score_documents(new, model).collect():
         assert (r.toxicity >= toxicity.THRESHOLD) == (r.doc_id % 4 == 0 and r.text is not None)
         assert all("scoundrel" in s for s in r.offending)
