@@ -138,6 +138,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFram
 def count_ids(tokens: DataFrame) -> np.ndarray:
     """How often each id occurs in the corpus: one count for each id of the vocabulary."""
     def count(batches):
+        once("count", lambda: None)  # a worker that has encoded texts needs its vocabulary no longer
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
             for ids in batch.column(0).to_pylist():
@@ -220,7 +221,7 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     code = bytes(spark.read.parquet(f"{path}/code").first()[0])
 
     def decode(batches):
-        table = decoding_table(np.frombuffer(code, np.uint8).astype(np.int64))
+        table = once(("code", code), lambda: decoding_table(np.frombuffer(code, np.uint8).astype(np.int64)))
         for batch in batches:
             for start, doc_ids, n, at, bits in zip(*(c.to_pylist() for c in batch.columns)):
                 n = np.array(n, np.int64)

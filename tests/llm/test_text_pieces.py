@@ -20,6 +20,7 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
         vocabulary = f.read()
     draw = random.Random(4)
     texts = ["".join(draw.choices(PARTS, k=draw.randint(0, 12))) for _ in range(5000)]
+    texts += ["".join(draw.choices("aEnrstÉéßøŁłİıŉǅǆ  ", k=draw.randint(1, 9))) for _ in range(5000)]
     whole = Tokenizer.from_str(vocabulary.decode())
     whole.encode_special_tokens = True
     want = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
