@@ -57,7 +57,7 @@ def _run_hashes(order: int) -> Callable[[str | None], list[np.ndarray]]:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, first all their lowest bytes, then the next ones, which compresses better."""
+    """64-bit numbers, first all their lowest bytes, then the next ones, which compresses better if they are small."""
     return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
@@ -91,12 +91,13 @@ def count_runs(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
         cuts = list(zip(starts, [*starts[1:], len(runs)]))
         return pa.table({"block": pa.array([block["block"][0].as_py()] * len(used), pa.int64()),
                          "range": pa.array(used.astype(np.int64)),
-                         "runs": pa.array([_pack(runs[a:b]) for a, b in cuts], pa.binary()),
+                         "runs": pa.array([_pack(np.diff(runs[a:b], prepend=np.uint64(0))) for a, b in cuts], pa.binary()),
                          "n": pa.array([_pack(n[a:b]) for a, b in cuts], pa.binary())})
 
     def add_up(sent: pa.Table) -> pa.Table:
         packed = sent["runs"].to_pylist()
-        _, run, n = np.unique(_unpack(packed, np.uint64), return_inverse=True, return_counts=True)
+        runs = np.concatenate([np.cumsum(_unpack([p], np.uint64), dtype=np.uint64) for p in packed])
+        _, run, n = np.unique(runs, return_inverse=True, return_counts=True)
         sums = np.zeros(len(n), np.int64)
         np.add.at(sums, run, _unpack(sent["n"].to_pylist(), np.int64))
         ends = np.cumsum([len(p) // 8 for p in packed])[:-1]
