@@ -223,7 +223,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches):
         table = once(("code", code), lambda: decoding_table(np.frombuffer(code, np.uint8).astype(np.int64)))
         for batch in batches:
-            for start, doc_ids, n, at, bits in zip(*(c.to_pylist() for c in batch.columns)):
+            for k in range(batch.num_rows):  # one block at a time
+                start, doc_ids, n, at, bits = (c[k].as_py() for c in batch.columns)
                 n = np.array(n, np.int64)
                 ids = unpack(bits, np.array(at), stretches(n), table).astype("<u4")
                 ends = np.cumsum(n)

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 #: Values that a worker remembers in each of two generations.
 REMEMBERED = 700_000
 #: Bytes of pieces and their ids in each generation, about, and those that each takes besides its characters.
-REMEMBERED_BYTES, ENTRY_BYTES = 96 << 20, 200
+REMEMBERED_BYTES, ENTRY_BYTES = 80 << 20, 200
 
 #: A word, unless a character follows that might combine with its last letter; else all up to white space.
 #: In lower case, \u0130 ends with a mark, which joins punctuation.
