@@ -51,14 +51,17 @@ def _keys_present(keys) -> Column:
 
 def sequence_columns(key_sets: list[list[str]], order: list[str] | None = None,
                      features: tuple[str, ...] = ALL_FEATURES, t: str = TIME,
-                     dtype: str = "long") -> dict[str, Column]:
-    """Window expressions for the requested sequence features, by output name."""
+                     dtype: str = "long", within: tuple[str, ...] = ()) -> dict[str, Column]:
+    """Window expressions for the requested sequence features, by output name.
+
+    ``within`` names further columns that divide the groups, such as the day in a table of several days.
+    """
     order = list(order or SEQUENCE_ORDER)
     if order[0] != t:
         order = [t] + [c for c in order if c != t]
     out: dict[str, Column] = {}
     for keys in key_sets:
-        w = Window.partitionBy(*keys).orderBy(*order)
+        w = Window.partitionBy(*keys, *within).orderBy(*order)
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ok = _keys_present(keys)
         for feat in features:
@@ -77,9 +80,9 @@ def sequence_columns(key_sets: list[list[str]], order: list[str] | None = None,
 
 def add_sequence_features(df: DataFrame, key_sets: list[list[str]], order: list[str] | None = None,
                           features: tuple[str, ...] = ALL_FEATURES, t: str = TIME,
-                          dtype: str = "long") -> DataFrame:
+                          dtype: str = "long", within: tuple[str, ...] = ()) -> DataFrame:
     """Return ``df`` with the sequence feature columns appended."""
-    return df.withColumns(sequence_columns(key_sets, order, features, t, dtype))
+    return df.withColumns(sequence_columns(key_sets, order, features, t, dtype, within))
 
 
 def time_rank(df: DataFrame, t: str = TIME, tie: str = "instance_id", name: str = "time_rank") -> DataFrame:
@@ -102,7 +105,7 @@ MAX_SLICES = 1024
 def add_sequence_features_skew_safe(df: DataFrame, key_sets: list[list[str]], order: list[str] | None = None,
                                     features: tuple[str, ...] = ALL_FEATURES, t: str = TIME,
                                     dtype: str = "long", hot_rows: int = HOT_GROUP_ROWS,
-                                    max_slices: int = MAX_SLICES) -> DataFrame:
+                                    max_slices: int = MAX_SLICES, within: tuple[str, ...] = ()) -> DataFrame:
     """:func:`add_sequence_features` that never puts one huge group into one task.
 
     Every key set must contain the first key of ``key_sets[0]`` (the user for
@@ -122,19 +125,19 @@ def add_sequence_features_skew_safe(df: DataFrame, key_sets: list[list[str]], or
         order = [t] + [c for c in order if c != t]
     lead_key = key_sets[0][0]
     if any(lead_key not in ks for ks in key_sets):
-        return add_sequence_features(df, key_sets, order, features, t, dtype)
+        return add_sequence_features(df, key_sets, order, features, t, dtype, within)
     hot = hot_keys(df, lead_key, hot_rows)
     if not hot:
-        return add_sequence_features(df, key_sets, order, features, t, dtype)
+        return add_sequence_features(df, key_sets, order, features, t, dtype, within)
     normal = df.where(~is_hot(lead_key, hot) | F.col(lead_key).isNull())
     heavy = df.where(is_hot(lead_key, hot))
-    plain = add_sequence_features(normal, key_sets, order, features, t, dtype)
-    split = _sliced_sequence_features(heavy, key_sets, order, features, t, dtype, hot_rows, max_slices)
+    plain = add_sequence_features(normal, key_sets, order, features, t, dtype, within)
+    split = _sliced_sequence_features(heavy, key_sets, order, features, t, dtype, hot_rows, max_slices, within)
     return plain.unionByName(split.select(*plain.columns))
 
 
 def _sliced_sequence_features(rows: DataFrame, key_sets, order, features, t, dtype, rows_per_slice,
-                              max_slices) -> DataFrame:
+                              max_slices, within=()) -> DataFrame:
     from clicklens.operators.ranking import composite_bucket_of, composite_cut_points
 
     # Slices are cut on the full order tuple, so a busy second is split by its tie-breaks;
@@ -146,12 +149,12 @@ def _sliced_sequence_features(rows: DataFrame, key_sets, order, features, t, dty
     sliced = placed.withColumn("_slice", composite_bucket_of([F.col(c) for c in places], cuts)).drop(*places)
     out = sliced
     for keys in key_sets:
-        piece = [*keys, "_slice"]
+        piece = [*keys, *within, "_slice"]
         w = Window.partitionBy(*piece).orderBy(*order)
         local = out.withColumns({
             "_pos": F.row_number().over(w) - 1, "_prev_t": F.lag(t).over(w), "_next_t": F.lead(t).over(w)})
         # Summaries come from the sliced rows, not from the features so far: the plan grows by a step per key set.
-        pw = Window.partitionBy(*keys).orderBy("_slice")
+        pw = Window.partitionBy(*keys, *within).orderBy("_slice")
         pall = pw.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         pieces = sliced.groupBy(*piece).agg(
             F.count(F.lit(1)).alias("_pn"), F.min(t).alias("_pf"), F.max(t).alias("_pl")).select(

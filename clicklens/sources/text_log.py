@@ -43,10 +43,16 @@ def read_text_deliveries(spark: SparkSession, paths: list[str] | str) -> DataFra
     numbers are that position plus the line counts of the file's earlier
     splits, which come from a small per-split table (one row per split). No
     task ever holds more than one split of a file.
+
+    Only a newline ends a line; a carriage return is part of it. Files in folders
+    named ``file_name=...`` (see :func:`write_text_deliveries`) get that name.
     """
-    raw = spark.read.text(paths).select(
+    read = spark.read.option("lineSep", "\n").text(paths)
+    if "file_name" in read.columns:  # a name such as 007 is no number
+        read = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(paths)
+    raw = read.select(
         F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        (F.col("file_name") if "file_name" in read.columns else F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"))
@@ -59,6 +65,17 @@ def read_text_deliveries(spark: SparkSession, paths: list[str] | str) -> DataFra
         "file_name", (F.col("_before") + F.col("_pos")).cast("long").alias("line_no"), "line")
 
 
+def write_text_deliveries(lines: DataFrame, path: str) -> None:
+    """Write ``(file_name, line_no, line)`` as one text file per ``file_name``, each line followed by a newline.
+
+    The file lies in the folder ``file_name=...`` of ``path``. Its lines are sorted by ``line_no`` on disk if they
+    don't fit into memory, and then streamed into the file.
+    """
+    (lines.select("file_name", "line_no", "line").repartition("file_name")
+     .sortWithinPartitions("file_name", "line_no").select("file_name", "line")
+     .write.mode("errorifexists").partitionBy("file_name").option("lineSep", "\n").text(path))
+
+
 def _tokens(line: Column) -> tuple[Column, Column]:
     trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
     fields = F.when(F.length(trimmed) > 0, F.split(trimmed, r"\s+"))

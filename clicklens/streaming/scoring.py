@@ -58,7 +58,7 @@ def stream_score_arrivals(spark: SparkSession, data_dir: str, params: M.Boosting
     training = spark.read.parquet(train_path)
     names = arrival_feature_names()
     final = M.train_final(training, names, params)
-    final.model.write().save(join_path(folder, "model"))
+    final.model.save(join_path(folder, "model"))
 
     arriving = arrival_features(click_stream(spark, data_dir, ("test_log_a", "test_log_b")), counts)
     scored = M.positive_probability(final.model, M.assemble(arriving, names, keep=["instance_id"])) \
