@@ -14,7 +14,9 @@ from clicklens.plans.prepare import prepare_clicks, read_prepared, write_prepare
 from clicklens.schema import LOG_COLUMN_NAMES
 from clicklens.session import join_path, new_run_dir
 from clicklens.sources.logs import conform_log, read_table
-from clicklens.sources.text_log import classify_lines, parse_click_lines, quarantined_lines
+from clicklens.sources.text_log import (
+    classify_lines, parse_click_lines, quarantined_lines, read_text_deliveries, write_text_deliveries,
+)
 
 
 def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +80,25 @@ def upsert_log_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     path = join_path(new_run_dir(spark, "upsert_log_corrections"), "train_log")
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(LOG_COLUMN_NAMES)
+
+
+def clicks_of_text_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    """Typed clicks of all text files below ``path``; lines that cannot be read are kept in ``folder``.
+
+    The files may be read in any number of parts: a line is known by its file and number.
+    """
+    classified_path = join_path(folder, "classified")
+    classify_lines(read_text_deliveries(spark, path)).drop("header", "fields") \
+        .write.mode("errorifexists").parquet(classified_path)
+    classified = spark.read.parquet(classified_path)
+    classified.where(~F.col("is_valid")).select("file_name", "line_no", "reason", "line") \
+        .write.mode("errorifexists").parquet(join_path(folder, "quarantine"))
+    return classified.where("is_valid").select("file_name", *LOG_COLUMN_NAMES)
+
+
+def clicks_from_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the delivery lines as text files, one per delivery, and read the clicks from the files alone."""
+    folder = new_run_dir(spark, "clicks_from_text_files")
+    files = join_path(folder, "files")
+    write_text_deliveries(read_table(spark, data_dir, "log_lines"), files)
+    return clicks_of_text_files(spark, files, folder)
