@@ -9,6 +9,7 @@ lost executor's work can be recomputed or re-read by another one.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import tempfile
 import uuid
@@ -64,9 +65,24 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return join_path(shared_work_dir(spark), "clicklens", job, uuid.uuid4().hex)
 
 
-def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The folder in which ``job`` keeps its progress over ``data_dir``, the same in every session."""
-    return join_path(shared_work_dir(spark), "clicklens", job, hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+def job_dir(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    """The folder in which ``job`` keeps its progress over ``table`` of ``data_dir``, the same in every session.
+
+    Files may be added to the table. If a file that the job has seen is changed or gone, its rows can't be taken
+    back from what was counted, so the job starts anew in another folder.
+    """
+    base = join_path(shared_work_dir(spark), "clicklens", job, hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+    files = [f for f in input_state(spark, join_path(data_dir, f"{table}.parquet"))
+             if not f[0].rsplit("/", 1)[-1].startswith(("_", "."))]
+    inputs = join_path(base, "inputs")  # a list of files for each call, the latest last
+    calls = [f[0] for f in input_state(spark, inputs)] if path_exists(spark, inputs) else []
+    start = 0
+    if calls:
+        start, seen = json.loads(read_text_file(spark, calls[-1]))
+        if not {tuple(f) for f in seen} <= {tuple(f) for f in files}:
+            start = len(calls)
+    write_text_file(spark, join_path(inputs, f"{len(calls):09d}"), json.dumps([start, files]))
+    return join_path(base, f"from-{start}")
 
 
 def input_state(spark: SparkSession, *paths: str) -> list[list]:

@@ -106,7 +106,7 @@ def running_counters(spark: SparkSession, stream: DataFrame, keys: list[str], fo
 
 def stream_key_day_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily click and purchase counters per K9 key, kept as the training log streams in."""
-    folder = job_dir(spark, "stream_key_day_counters", data_dir)
+    folder = job_dir(spark, "stream_key_day_counters", data_dir, "train_log")
     stream = key_day_counter_stream(click_stream(spark, data_dir, ("train_log",)))
     out = running_counters(spark, stream, ["key_set", *RAW_KEY_COLUMNS, "day"], folder)
     return out.select("key_set", *RAW_KEY_COLUMNS, F.col("day").cast("int"), "clicks", "conversions")
@@ -296,7 +296,7 @@ def ingest_log_lines(spark: SparkSession, lines_stream: DataFrame, folder: str)
 
 def ingest_log_lines_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery lines ingested into a parsed click table, exactly once across restarts."""
-    folder = job_dir(spark, "ingest_log_lines_restartable", data_dir)
+    folder = job_dir(spark, "ingest_log_lines_restartable", data_dir, "log_lines")
     return ingest_log_lines(spark, table_stream(spark, data_dir, "log_lines"), folder) \
         .select(*PARSED_COLUMNS)
 
