@@ -3,11 +3,15 @@
 The page is parsed as a stream of events into blocks, the lines of what a reader
 sees. Each block has a ratio of characters to tags. The ratios are smoothed by a
 Gaussian, and blocks above their standard deviation are content. A region of the
-page (an outermost article, a section outside of articles, the body's own blocks) is
-kept as a whole if it has content, so that an article's short lines, sections and
-tables survive. Elements that are never part of an article, by their name or by what
-their class, id or role says, are left out. Elements end where HTML ends them, also
-without an end tag.
+page is kept or dropped as a whole, so that short lines, sections and tables survive:
+an article if it has content, a section or division outside of articles if most of
+its text is content. Elements that are never part of an article, by their name or by
+what their class, id or role says, are left out. Elements end where HTML ends them,
+also without an end tag.
+
+Other names, such as ``side-by-side`` or ``has-sidebar``, and a form around a page
+only raise a suspicion. What stands in the fewest suspected elements is preferred,
+unless these hold an article or nearly all of the page's text.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ LEFT_OUT = frozenset("""
 BLOCKS = frozenset("""
     address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5
     h6 hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()) | LEFT_OUT
-REGIONS = frozenset(("article", "main", "section", "td"))
+REGIONS = frozenset(("article", "main", "section", "div", "td"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that may stand in a head; any other one ends it.
@@ -50,29 +54,34 @@ ENDS = ({t: (CELLS, frozenset(("table", "tr"))) for t in CELLS} | {"tr": (ROWS,
 PARAGRAPH = frozenset("p"), frozenset("table td th caption button object template".split())
 #: Elements that an end tag from inside doesn't end, unless it belongs to a table.
 CLOSED = frozenset("table td th caption object template".split())
-#: Words of a class, id or role that mark what surrounds an article.
+#: Words in a class, id or role by which an element outside of articles is suspected to surround one.
 SURROUNDINGS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|side|widget|"
     r"footer|header|masthead|comments?|replies|disqus|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"share|sharing|social|related|recommended|pagination|pager|search|login|signup|complementary|contentinfo|"
     r"navigation|alert|dialog|hidden)(?:$|[\s_-])", re.I)
-#: Whole names of classes and roles that also inside an article mark what isn't part of it.
+#: Whole classes, ids and roles that mark what isn't part of an article, also inside one.
 NEVER_ARTICLE = frozenset("""
-    ad ads advert advertisement advertising sidebar breadcrumb breadcrumbs comments comment-list comments-area
-    related-posts related-articles share-buttons social-share sharedaddy newsletter-signup cookie-banner
-    cookie-notice pagination navbar navigation complementary contentinfo search""".split())
+    ad ads advert advertisement advertising banner-ad sponsored promo promotion notice notices sidebar menu nav footer
+    breadcrumb breadcrumbs comment comments comment-list comments-area comment-section comment-respond user-comments
+    replies disqus_thread related-posts related-articles share-buttons social-share sharedaddy newsletter
+    newsletter-signup cookies cookie-banner cookie-notice cookie-consent popup modal pagination navbar navigation
+    complementary contentinfo search login hidden""".split())
+#: Characters that suspected text must have to be taken for the article, and how many times those of the rest.
+LEAST_SUSPECTED, MORE_THAN_REST = 200, 10
 
 SMOOTHING = np.exp(-np.arange(-2, 3) ** 2 / 2.0)
 SMOOTHING /= SMOOTHING.sum()
 
 
 class Element(NamedTuple):
-    """An open element: its region, and whether it is in an article and its text is wanted."""
+    """An open element: its region, whether it is in an article, whether its text is wanted, and its suspected ancestors."""
 
     tag: str
     region: int
     article: bool
     shown: bool
+    suspected: int
 
 
 class PageBlocks(HTMLParser):
@@ -83,9 +92,10 @@ class PageBlocks(HTMLParser):
         self.blocks: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = self.regions = 0
-        self.open = [Element("", 0, False, True)]
+        self.open = [Element("", 0, False, True, 0)]
         self.count: Counter[str] = Counter()  # of the open elements, by name
         self.articles: set[int] = set()
+        self.suspected = {0: 0}  # of each region, how many suspected elements it is in
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -112,18 +122,25 @@ class PageBlocks(HTMLParser):
             self.count.subtract(e.tag for e in self.open[found:])
             del self.open[found:]
 
-    def surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        """Whether an element that starts here is never part of an article."""
-        article = self.open[-1].article
-        if tag in LEFT_OUT and not (tag == "header" and article):  # an article's header has its title
+    def never_article(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an element that starts here is surely not part of an article."""
+        if tag in LEFT_OUT and not (
+                tag == "header" and self.open[-1].article  # an article's header has its title
+                or tag == "form" and not self.count["article"]):  # some pages are one form
             return True
         if any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs):
             return True
-        if tag in ("html", "body", "article", "main"):
+        return tag not in HEADINGS and tag not in ("html", "body", "main") and any(
+            not NEVER_ARTICLE.isdisjoint(v.lower().split()) for k, v in attrs if v and k in ("class", "id", "role"))
+
+    def suspicious(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether an element that starts here may surround the article; one in another article may be a comment."""
+        if tag == "article":
+            return self.count["article"] > 0
+        if tag == "form":
+            return True
+        if tag in ("html", "body", "main") or self.open[-1].article:
             return False
-        if article:
-            return tag not in HEADINGS and any(
-                not NEVER_ARTICLE.isdisjoint(v.lower().split()) for k, v in attrs if v and k in ("class", "role"))
         about = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         return bool(about and SURROUNDINGS.search(about))
 
@@ -143,16 +160,21 @@ class PageBlocks(HTMLParser):
             self.tags += 1
         if tag in VOID:
             return
-        shown = around.shown and not self.surrounds(tag, attrs)
+        shown = around.shown and not self.never_article(tag, attrs)
+        suspicious = shown and self.suspicious(tag, attrs)
         if shown and tag not in BLOCKS:
-            return  # its end changes nothing
-        region, article = around.region, around.article
-        if shown and tag in REGIONS and not article:
+            if not suspicious:
+                return  # its end changes nothing
+            shown = suspicious = False  # part of a line, so it surrounds no article
+        region, article, suspected = around.region, around.article, around.suspected + suspicious
+        if suspicious or (shown and tag in REGIONS and not article):
+            self.end_block()
             self.regions += 1
             region, article = self.regions, tag in ("article", "main")
+            self.suspected[region] = suspected
             if article:
                 self.articles.add(region)
-        self.open.append(Element(tag, region, article, shown))
+        self.open.append(Element(tag, region, article, shown, suspected))
         self.count[tag] += 1
 
     def handle_endtag(self, tag):
@@ -175,20 +197,39 @@ class PageBlocks(HTMLParser):
             self.text.append(data)
 
 
+def content(blocks: list[tuple[str, int, int]], articles: set[int]) -> tuple[list[str], bool]:
+    """The texts of the regions that the text-to-tag ratio selects, and whether they are marked articles."""
+    texts, tags, regions = zip(*blocks)
+    lengths = np.array([len(t) for t in texts])
+    smooth = np.convolve(np.pad(lengths / np.maximum(1, tags), 2, mode="edge"), SMOOTHING, "valid")
+    high = smooth >= min(smooth.std(), smooth.max())
+    chars, selected = Counter(), Counter()
+    for region, length, above in zip(regions, lengths, high):
+        chars[region] += length
+        selected[region] += length * above
+    marked = {r for r in chars if r in articles and selected[r]}  # preferred to what stands around them
+    kept = marked or {r for r in chars if 2 * selected[r] >= chars[r]}
+    return [t for t, r in zip(texts, regions) if r in kept], bool(marked)
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by two line feeds; empty if there is none."""
     page = PageBlocks()
     page.feed(html or "")
     page.close()
     page.end_block()
-    if not page.blocks:
-        return ""
-    texts, tags, regions = zip(*page.blocks)
-    ratio = np.array([len(t) for t in texts]) / np.maximum(1, tags)
-    smooth = np.convolve(np.pad(ratio, 2, mode="edge"), SMOOTHING, "valid")
-    content = {r for r, s in zip(regions, smooth) if s >= min(smooth.std(), smooth.max())}
-    kept = content & page.articles or content  # a marked article is preferred to what stands around it
-    return "\n\n".join(t for t, r in zip(texts, regions) if r in kept)
+    by_suspicion: dict[int, list] = {0: []}
+    for block in page.blocks:
+        by_suspicion.setdefault(page.suspected[block[2]], []).append(block)
+    best, size, is_article = [], 0, False
+    for suspected, blocks in sorted(by_suspicion.items()):
+        if is_article or not blocks:
+            continue
+        texts, marked = content(blocks, page.articles)
+        chars = sum(map(len, texts))
+        if not suspected or (chars > size if marked else chars >= max(LEAST_SUSPECTED, MORE_THAN_REST * size)):
+            best, size, is_article = texts, chars, marked
+    return "\n\n".join(best)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
