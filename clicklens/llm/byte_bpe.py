@@ -24,8 +24,10 @@ from clicklens.llm.tokenize import OTHER_SPACE, PIECE, Remembered, once, ship_fi
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes that are merged directly; longer pieces are halved.
-LEAF = 48
+#: Bytes that are merged directly; longer pieces, many a word among them, are halved.
+LEAF = 12
+#: Bytes from which on a window's pairs are kept in a heap.
+LONG_WINDOW = 192
 #: Tokens that are decoded at once; longer lists are halved.
 DECODED_AT_ONCE = 4096
 NONE = 1 << 60
@@ -46,7 +48,7 @@ class BytePairEncoding:
         """Tokens of ``data``: again and again, the leftmost pair of the lowest rank becomes one."""
         rank = self.ranks.get
         parts = [data[i: i + 1] for i in range(len(data))]
-        if len(parts) > 4 * LEAF:
+        if len(parts) > LONG_WINDOW:
             return self._merge_long(parts)
         pairs = [rank(a + b, NONE) for a, b in zip(parts, parts[1:])]
         while pairs and (low := min(pairs)) < NONE:

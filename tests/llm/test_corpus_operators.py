@@ -105,6 +105,21 @@ def test_byte_pairs_equal_tiktoken():
         assert bpe.decode(ids) == t.encode()
 
 
+def test_long_words_are_joined_from_halves(monkeypatch):
+    with open(tokenizer_path("byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        bpe = byte_bpe.BytePairEncoding(f.read())
+    merged = []
+    merge = bpe.merge
+    monkeypatch.setattr(bpe, "merge", lambda data: merged.append(len(data)) or merge(data))
+    rng = random.Random(4)
+    for n in (20, 40, 2000):
+        word = "".join(rng.choice("aeinrst") for _ in range(n)).encode()
+        whole = merge(word)
+        merged.clear()
+        assert bpe.tree(word) == whole
+        assert len(merged) >= 3 and max(merged) < min(n, 100)  # no step sees the whole word
+
+
 def test_exact_copies_keep_the_longest_then_first(docs):
     groups: dict = {}
     for i, t in enumerate(TEXTS):
