@@ -40,9 +40,12 @@ def without_rows(rows: DataFrame, surplus: DataFrame, key: str = "doc_id", text:
     """``rows`` without the surplus ones, which ``surplus`` names once each by ``key`` and ``row``, their :func:`row_key`.
 
     Where its column ``stays`` is true, one of the rows that are equal in both stays.
-    Only rows that the bit table can't clear take part in the join.
+    Only rows that the bit table can't clear take part in the join. ``rows`` may have columns of any names.
     """
+    names = rows.columns
     named = surplus.select(F.col(key).alias("_id"), F.col("row").alias("_named"), F.col("stays").alias("_stays"))
+    rows = rows.toDF(*(f"c{k}" for k in range(len(names))))
+    key, text = (f"c{names.index(c)}" for c in (key, text))
     marked = mark_possible(rows.withColumn("_row", row_key(key, text)), F.col("_row"), named.select("_named"), "_possible")
     clear = marked.where(~F.col("_possible")).select(*rows.columns)
     rest = (marked.where("_possible")
@@ -50,7 +53,7 @@ def without_rows(rows: DataFrame, surplus: DataFrame, key: str = "doc_id", text:
             .where("_stays is null or _stays")
             .withColumn("_other", F.when(F.col("_stays").isNull(), F.monotonically_increasing_id()))
             .dropDuplicates([key, "_row", "_other"]))
-    return clear.unionByName(rest.select(*rows.columns))
+    return clear.unionByName(rest.select(*rows.columns)).toDF(*names)
 
 
 def surplus_rows(members: DataFrame) -> DataFrame:

@@ -3,16 +3,19 @@
 Reading plans a partition for each stretch of a file that starts at a record.
 Predicates on the record type and other headers are pushed down: the headers of
 a record are parsed first, and the payload of an unwanted one is skipped, not read.
+Archives from elsewhere, also compressed ones, are read whole, a file by each task.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
 import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,6 +36,8 @@ SCHEMA = ("record_id string, record_type string, target_uri string, refers_to st
           "payload_length long, payload binary")
 ARROW = pa.schema([(c, pa.string()) for c in list(HEADERS)[:-1]] + [("payload_length", pa.int64()),
                                                                      ("payload", pa.binary())])
+#: What a revisit record says about the payload that it leaves out.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Bytes after which a file gets a new stretch, and those of a batch.
 STRETCH, BATCH = 64 << 20, 8 << 20
 #: Payloads of fewer bytes are stored again rather than referred to.
@@ -58,7 +63,7 @@ class WarcWriter(DataSourceArrowWriter):
     """Each task writes one file. The manifest, written last, names those that count."""
 
     def __init__(self, path: str):
-        self.path = path
+        self.path, self.date = path, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         system, folder = open_folder(self.path)
@@ -69,7 +74,7 @@ class WarcWriter(DataSourceArrowWriter):
                 for row in batch.to_pylist():
                     if at - starts[-1] >= STRETCH:
                         starts.append(at)
-                    record = write_record(row)
+                    record = write_record(row, self.date)
                     out.write(record)
                     at += len(record)
         return Written(name, [*starts, at])
@@ -84,12 +89,13 @@ class WarcWriter(DataSourceArrowWriter):
         """Nothing to do: without a manifest, files do not count."""
 
 
-def write_record(row: dict) -> bytes:
+def write_record(row: dict, date: str) -> bytes:
     """A record's bytes. Line ends in a header value become spaces; a null one is left out."""
     payload = row["payload"]
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     block = http + (payload or b"")
-    head = ["WARC/1.1", *(f"{h}: {re.sub('[\r\n]+', ' ', str(row[c]))}" for c, h in HEADERS.items()
+    profile = [f"WARC-Profile: {SAME_PAYLOAD}"] if row["record_type"] == "revisit" else []
+    head = ["WARC/1.1", f"WARC-Date: {date}", *profile, *(f"{h}: {re.sub('[\r\n]+', ' ', str(row[c]))}" for c, h in HEADERS.items()
                           if row[c] is not None),
             "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(head).encode("utf-8") + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -119,10 +125,13 @@ class WarcReader(DataSourceReader):
 
     def partitions(self):
         system, folder = open_folder(self.path)
+        if system.get_file_info(folder).is_file:
+            return [Stretch(folder, 0, None)]
         found = system.get_file_info(fs.FileSelector(folder))
         manifests = [f.path for f in found if f.base_name.startswith("_files-")]
         if not manifests:  # archives from elsewhere
-            return [Stretch(f.path, 0, None) for f in found if f.base_name.endswith(".warc")] or [Stretch("", 0, 0)]
+            return [Stretch(f.path, 0, None) for f in found
+                    if f.base_name.endswith((".warc", ".warc.gz"))] or [Stretch("", 0, 0)]
         out = []
         for manifest in manifests:
             for name, starts in json.loads(system.open_input_stream(manifest).read()).items():
@@ -132,7 +141,8 @@ class WarcReader(DataSourceReader):
     def read(self, partition: Stretch):
         if partition.file:
             system, _ = open_folder(self.path)
-            with io.BufferedReader(system.open_input_file(partition.file), 1 << 20) as data:
+            with io.BufferedReader(system.open_input_file(partition.file), 1 << 20) as file:
+                data = gzip.GzipFile(fileobj=file) if partition.file.endswith(".gz") else file
                 data.seek(partition.start)
                 rows, size = [], 0
                 for row in self.records(data, partition.end):
@@ -144,17 +154,22 @@ class WarcReader(DataSourceReader):
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, ARROW)
 
-    def records(self, data: io.BufferedReader, end: int | None) -> Iterator[dict]:
+    def records(self, data: io.BufferedIOBase, end: int | None) -> Iterator[dict]:
         """The wanted records up to ``end``."""
         while end is None or data.tell() < end:
             if not (line := data.readline()):
                 return
             if not line.startswith(b"WARC/"):
                 continue  # the empty lines between records
-            head = {}
-            while (line := data.readline()) not in (b"\r\n", b""):
-                name, _, value = line.decode("utf-8").rstrip("\r\n").partition(": ")
-                head[name.lower()] = value
+            head, name = {}, ""
+            while (line := data.readline()).strip():
+                text = line.decode("utf-8", "replace")
+                if text[0] in " \t":  # goes on with the header before
+                    head[name] = f"{head.get(name, '')} {text.strip()}"
+                    continue
+                name, _, value = text.partition(":")
+                name = name.strip().lower()
+                head[name] = value.strip()
             length = int(head["content-length"])
             row = {c: head.get(h.lower()) for c, h in HEADERS.items()}
             if any(row[c] not in values for c, values in self.wanted):
