@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from clicklens.operators import history, sequence
-from clicklens.schema import K5
+from clicklens.schema import K5, key_set_label
 from clicklens.sources.text_log import certain_headers, split_fields
 
 SCHEMA = ("instance_id long, user_id long, item_id long, shop_id long, item_brand_id long, context_id long, "
@@ -32,11 +32,14 @@ def test_sliced_sequences_keep_clicks_without_a_key(spark):
 def test_a_missing_key_has_no_history_however_busy_the_user(spark):
     rows = clicks(spark)
     sets = [["user_id"], ["user_id", "item_id"]]
+    both = key_set_label(sets[1])
     counts = spark.createDataFrame(
-        [("user_id", 1, None, 5, 1), ("user_id_item_id", 1, None, 3, 1), ("user_id_item_id", 1, 2, 2, 0)]
-        + [("user_id_item_id", 2, i, 1, 0) for i in range(50)],
+        [("user_id", 1, None, 5, 1), (both, 1, None, 3, 1), (both, 1, 2, 2, 0)]
+        + [(both, 2, i, 1, 0) for i in range(50)],
         "key_set string, user_id long, item_id long, q7 long, c7 long")
     plain = history.attach_history_counts(rows, counts, sets, (7,))
+    known = [c for c in plain.columns if c not in rows.columns]
+    assert known and all(plain.where(f"`{c}` is not null").count() for c in known)
     for hot_rows in (10_000, 60, 45, 5):  # nobody is hot, one by clicks, one only by history, both
         got = history.attach_history_counts_shared(rows, counts, sets, (7,), hot_rows=hot_rows)
         assert in_order(got.select(*plain.columns)) == in_order(plain)
