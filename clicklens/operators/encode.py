@@ -16,67 +16,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.operators.ranking import dense_code_dictionary, quantile_cut_points
+from clicklens.operators.ranking import dense_codes
 from clicklens.schema import BRAND_COLUMN, DENSE_ID_COLUMNS
 
 MISSING = -1
 
 
-def fit_dictionaries(clicks: DataFrame, dense_columns: list[str] | None = None,
-                     keep_missing_columns: list[str] | None = None,
-                     missing_value: int = MISSING) -> dict[str, DataFrame]:
-    """Fit one dictionary ``(raw_id, code)`` per id column on the clicks.
+def fit_id_dictionaries(clicks: DataFrame, dense_columns: list[str] | None = None,
+                        keep_missing_columns: list[str] | None = None,
+                        missing_value: int = MISSING) -> DataFrame:
+    """Dictionaries ``(column_name, raw_id, code)`` of all id columns, fitted on the clicks in one pass.
 
     ``dense_columns`` rank every value, ``-1`` included. ``keep_missing_columns``
     map ``missing_value`` to itself and rank the remaining values.
     """
     dense_columns = list(DENSE_ID_COLUMNS if dense_columns is None else dense_columns)
     keep_missing_columns = list([BRAND_COLUMN] if keep_missing_columns is None else keep_missing_columns)
-    cuts = quantile_cut_points(clicks, dense_columns + keep_missing_columns)
-    out: dict[str, DataFrame] = {}
-    for c in dense_columns:
-        out[c] = dense_code_dictionary(clicks.select(F.col(c).cast("long").alias("raw_id")), "raw_id", cuts[c])
-    for c in keep_missing_columns:
-        vals = clicks.select(F.col(c).cast("long").alias("raw_id"))
-        ranked = dense_code_dictionary(vals.where(F.col("raw_id") != missing_value), "raw_id", cuts[c])
-        missing = vals.where(F.col("raw_id") == missing_value).distinct() \
-            .select("raw_id", F.lit(missing_value).cast("long").alias("code"))
-        out[c] = ranked.unionByName(missing)
-    return out
-
-
-def dictionaries_table(dictionaries: dict[str, DataFrame]) -> DataFrame:
-    """All dictionaries as one long table ``(column_name, raw_id, code)``."""
-    parts = [d.select(F.lit(c).alias("column_name"), "raw_id", "code") for c, d in dictionaries.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def fit_id_dictionaries(clicks: DataFrame, dense_columns: list[str] | None = None,
-                        keep_missing_columns: list[str] | None = None,
-                        missing_value: int = MISSING) -> DataFrame:
-    """Fitted dictionaries as one table ``(column_name, raw_id, code)``."""
-    return dictionaries_table(fit_dictionaries(clicks, dense_columns, keep_missing_columns, missing_value))
-
-
-def apply_id_dictionaries(clicks: DataFrame, dictionaries: DataFrame | dict[str, DataFrame],
+    ids = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("raw_id"),
+                    F.lit(c in keep_missing_columns).alias("keeps_missing"))
+           for c in dense_columns + keep_missing_columns]
+    values = clicks.select(F.explode(F.array(*ids)).alias("id")).select("id.*").where("raw_id is not null")
+    is_missing = F.col("keeps_missing") & (F.col("raw_id") == missing_value)
+    codes = dense_codes(values.withColumn("is_missing", is_missing), ["column_name", "is_missing"], "raw_id")
+    return codes.select("column_name", "raw_id",
+                        F.when(F.col("is_missing"), F.lit(missing_value).cast("long")).otherwise(F.col("code"))
+                        .alias("code"))
+
+
+def apply_id_dictionaries(clicks: DataFrame, dictionaries: DataFrame,
                           columns: list[str] | None = None) -> DataFrame:
     """Replace each id column by its code; ids missing from the dictionary become NULL.
 
-    ``dictionaries`` is either one long table ``(column_name, raw_id, code)``
-    (such as a stored one) or a mapping from column name to ``(raw_id, code)``.
+    ``dictionaries`` is a table ``(column_name, raw_id, code)``, just fitted or stored earlier.
     """
     columns = list(columns or (DENSE_ID_COLUMNS + [BRAND_COLUMN]))
     order = clicks.columns
     out = clicks
     for c in columns:
-        if isinstance(dictionaries, dict):
-            d = dictionaries[c]
-        else:
-            d = dictionaries.where(F.col("column_name") == c)
-        d = d.select(F.col("raw_id").alias(f"_raw_{c}"), F.col("code").alias(f"_code_{c}"))
+        d = dictionaries.where(F.col("column_name") == c).select(
+            F.col("raw_id").alias(f"_raw_{c}"), F.col("code").alias(f"_code_{c}"))
         out = (out.join(d, out[c] == d[f"_raw_{c}"], "left")
                .withColumn(c, F.col(f"_code_{c}"))
                .drop(f"_raw_{c}", f"_code_{c}"))
@@ -88,5 +66,5 @@ def encode_ids(clicks: DataFrame, dense_columns: list[str] | None = None,
     """Fit the dictionaries on ``clicks`` and encode the same clicks with them."""
     dense_columns = list(DENSE_ID_COLUMNS if dense_columns is None else dense_columns)
     keep_missing_columns = list([BRAND_COLUMN] if keep_missing_columns is None else keep_missing_columns)
-    dicts = fit_dictionaries(clicks, dense_columns, keep_missing_columns)
+    dicts = fit_id_dictionaries(clicks, dense_columns, keep_missing_columns)
     return apply_id_dictionaries(clicks, dicts, dense_columns + keep_missing_columns)

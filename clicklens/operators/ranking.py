@@ -1,203 +1,76 @@
 """Exact global ranks without a single-task sort.
 
-A window with an ORDER BY and no PARTITION BY moves every row to one task. The
-rank operators here split the value range into buckets with approximate
-quantile cut points, rank inside each bucket with a partitioned window, and add
-the number of values in all earlier buckets. Bucketing is monotone in the value,
-so the ranks are exact whatever the cut points are; the cut points only decide
-how evenly the work is spread.
-
-The cut points are the only thing that reaches the driver: at most
-``max_buckets - 1`` numbers per column. The per-bucket offsets table has at most
-``max_buckets`` rows, which bounds its size, so it is broadcast.
+A window with an ORDER BY and no PARTITION BY moves every row to one task. Here
+distinct values are dealt to range partitions and sorted there. A value's rank is
+its place in its range plus the number of values in all earlier ranges. There are
+as many ranges as shuffle partitions, so they grow in number with the cluster's
+settings, and a table of their sizes is all that is broadcast.
+
+Spark draws new range borders each time it runs a plan, so the placed values are
+stored before anything is counted on them.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 1024
-ROWS_PER_BUCKET = 2_000_000
-QUANTILE_ACCURACY = 10_000
+from clicklens.session import stored
 
+# Spark's increasing row ids hold the partition above these bits, and the row's place in it below.
+PLACE_BITS = 33
 
-def quantile_cut_points(df: DataFrame, columns: list[str], max_buckets: int = MAX_BUCKETS,
-                        rows_per_bucket: int = ROWS_PER_BUCKET,
-                        accuracy: int = QUANTILE_ACCURACY, by_rows: bool = False) -> dict[str, list]:
-    """Sorted, distinct cut points per column.
 
-    A first pass sizes each column: its approximate number of distinct values
-    (or, with ``by_rows``, the row count) divided by ``rows_per_bucket`` gives
-    the bucket count, capped at ``max_buckets``. Only columns that need more
-    than one bucket get a second pass for ``buckets - 1`` quantiles.
-    """
-    if not columns:
-        return {}
-    if by_rows:
-        n = df.count()
-        sizes = {c: n for c in columns}
-    else:
-        row = df.agg(*[F.approx_count_distinct(c, 0.05).alias(f"ndv_{c}") for c in columns]).first()
-        sizes = {c: row[f"ndv_{c}"] or 0 for c in columns}
-    buckets = {c: max(1, min(max_buckets, math.ceil(n / rows_per_bucket))) for c, n in sizes.items()}
-    cuts: dict[str, list] = {c: [] for c in columns}
-    wide = [c for c in columns if buckets[c] > 1]
-    if wide:
-        row = df.agg(*[F.percentile_approx(c, [i / buckets[c] for i in range(1, buckets[c])], accuracy)
-                       .alias(f"q_{c}") for c in wide]).first()
-        for c in wide:
-            cuts[c] = sorted({v for v in (row[f"q_{c}"] or []) if v is not None})
-    return cuts
-
-
-def bucket_of(col: Column, cuts: list) -> Column:
-    """Number of cut points less than or equal to ``col``, by a balanced CASE tree."""
-    if not cuts:
-        return F.lit(0)
-
-    def build(lo: int, hi: int) -> Column:
-        # Bucket index in [lo, hi] for values between cuts[lo-1] and cuts[hi].
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(col < F.lit(cuts[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    return build(0, len(cuts))
-
-
-def _offsets(counts: DataFrame, bucket: str, n: str) -> DataFrame:
-    """Running total of earlier buckets; ``counts`` has one row per bucket."""
-    w = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(bucket, F.coalesce(F.sum(n).over(w), F.lit(0)).alias("_offset"))
-
-
-def dense_code_dictionary(values: DataFrame, value_col: str, cuts: list,
-                          code_col: str = "code") -> DataFrame:
-    """Map each distinct non-NULL value of ``value_col`` to its zero-based ascending rank.
-
-    ``values`` may hold repeats; they are removed first (with partial
-    aggregation, so a hot value costs no more than any other). Without cut
-    points the column is known to fit one bucket, and a single ranked window
-    over its distinct values does the job.
-    """
-    distinct = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    if not cuts:
-        return distinct.select(
-            F.col(value_col),
-            (F.row_number().over(Window.orderBy(value_col)) - 1).cast("long").alias(code_col))
-    b = distinct.withColumn("_bucket", bucket_of(F.col(value_col), cuts))
-    local = b.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(value_col)) - 1)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offs = _offsets(counts, "_bucket", "_n")
-    return (local.join(F.broadcast(offs), "_bucket")
-            .select(F.col(value_col), (F.col("_local") + F.col("_offset")).cast("long").alias(code_col)))
-
-
-def global_rank(df: DataFrame, order: list[str], name: str = "rank", dense: bool = False,
-                cuts: list | None = None, max_buckets: int = MAX_BUCKETS,
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Append ``name`` = 1 + number of rows ordered strictly before the row.
-
-    Rows equal in every ``order`` column share a rank. Buckets are cut on the
-    first order column and sized by rows, so rows tied on that column stay in
-    one bucket. With ``dense=True`` the rank counts distinct earlier values
-    instead of rows.
+def in_ranges(values: DataFrame, order: list[str]) -> DataFrame:
+    """``values``, stored in ``order``, with the number of their range and their place in it.
+
+    ``_range`` ascends with ``order``; ``_place`` counts from 0. Values should be
+    distinct, as equal ones share a range. NULL comes first.
     """
-    first = order[0]
-    if cuts is None:
-        cuts = quantile_cut_points(df, [first], max_buckets, rows_per_bucket, by_rows=True)[first]
-    fn = F.dense_rank() if dense else F.rank()
-    if not cuts:
-        return df.withColumn(name, fn.over(Window.orderBy(*order)).cast("long"))
-    b = df.withColumn("_bucket", bucket_of(F.col(first), cuts))
-    local = b.withColumn("_local", fn.over(Window.partitionBy("_bucket").orderBy(*order)))
-    if dense:
-        counts = b.select("_bucket", *order).distinct().groupBy("_bucket") \
-            .agg(F.count(F.lit(1)).alias("_n"))
-    else:
-        counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offs = _offsets(counts, "_bucket", "_n")
-    return (local.join(F.broadcast(offs), "_bucket")
-            .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
-            .drop("_bucket", "_local", "_offset"))
-
-
-SAMPLE_ROWS = 100_000
-
-
-def composite_cut_points(keys: DataFrame, order: list[str], max_buckets: int = MAX_BUCKETS,
-                         rows_per_bucket: int = ROWS_PER_BUCKET, sample_rows: int = SAMPLE_ROWS) -> list[tuple]:
-    """Sorted cut points on the full ``order`` tuple, from a bounded sample of ``keys``.
-
-    About ``sample_rows`` tuples reach the driver, whatever the table size.
+    placed = (values.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_at", F.monotonically_increasing_id()))
+    return stored(placed, "ranks").select(
+        *values.columns, F.shiftright("_at", PLACE_BITS).alias("_range"),
+        F.col("_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("_place"))
+
+
+def _earlier(n: str, within: list[str]) -> Column:
+    """Sum of ``n`` over the earlier ranges of a table with one row per range."""
+    before = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(n).over(before), F.lit(0))
+
+
+def dense_codes(values: DataFrame, within: list[str], order: str, name: str = "code") -> DataFrame:
+    """The distinct rows of ``values`` and their zero-based rank by ``order`` among those equal in ``within``.
+
+    Repeats are removed first, with partial aggregation, so a hot value costs no
+    more than any other. All groups are ranked together, whatever their sizes.
+    No column of ``within`` may be NULL.
     """
-    n = keys.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
-    if buckets <= 1 or n == 0:
-        return []
-    fraction = min(1.0, sample_rows / n)
-    sample = sorted(tuple(r) for r in keys.select(*order).where(
-        F.greatest(*[F.col(c).isNull() for c in order]) == F.lit(False)).sample(fraction, seed=17).collect())
-    if not sample:
-        return []
-    picks = {sample[min(len(sample) - 1, (len(sample) * i) // buckets)] for i in range(1, buckets)}
-    return sorted(picks)
-
-
-def _lex_less(cols: list[Column], cut: tuple) -> Column:
-    """``cols < cut`` in lexicographic order, NULL before every value (the sort order used)."""
-    out = None
-    for c, v in reversed(list(zip(cols, cut))):
-        lit = F.lit(v)
-        less = c.isNull() | (c < lit)
-        equal = c.isNotNull() & (c == lit)
-        out = less if out is None else (less | (equal & out))
-    return out
-
-
-def composite_bucket_of(cols: list[Column], cuts: list[tuple]) -> Column:
-    """Number of cut tuples less than or equal to ``cols`` (cut tuples hold no NULL)."""
-    if not cuts:
-        return F.lit(0)
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_lex_less(cols, cuts[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    return build(0, len(cuts))
-
-
-def rank_by_distinct_keys(df: DataFrame, order: list[str], name: str = "rank",
-                          max_buckets: int = MAX_BUCKETS, rows_per_bucket: int = ROWS_PER_BUCKET,
-                          sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    placed = in_ranges(values.select(*within, order).distinct(), [*within, order])
+    ranges = placed.groupBy(*within, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    starts = ranges.select(*within, "_range", (_earlier("_n", within) - F.col("_first")).alias("_start"))
+    return placed.join(F.broadcast(starts), [*within, "_range"]).select(
+        *within, order, (F.col("_place") + F.col("_start")).cast("long").alias(name))
+
+
+def rank_by_distinct_keys(df: DataFrame, order: list[str], name: str = "rank") -> DataFrame:
     """``name`` = 1 + number of rows ordered strictly before the row; equal rows share a rank.
 
     Rows are first reduced to their distinct ``order`` tuples with a row count
-    (partial aggregation collapses copies, however many). Tuples are bucketed on
-    the full tuple, ranked per bucket with the counts of earlier tuples, and
-    offset by earlier buckets. The ranks are joined back on the tuple. No
-    bucket holds more than about ``rows_per_bucket`` distinct tuples, and a
-    heavily repeated tuple is only a skewed join key, which adaptive execution
-    splits.
+    (partial aggregation collapses copies, however many). The tuples are ranked
+    by the counts of earlier ones, and the ranks are joined back. A heavily
+    repeated tuple is only a skewed join key, which adaptive execution splits.
     """
-    keys = df.groupBy(*order).agg(F.count(F.lit(1)).alias("_w"))
-    cuts = composite_cut_points(keys, order, max_buckets, rows_per_bucket, sample_rows)
-    b = keys.withColumn("_bucket", composite_bucket_of([F.col(c) for c in order], cuts))
-    before = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = b.withColumn("_local", F.coalesce(F.sum("_w").over(before), F.lit(0)))
-    counts = b.groupBy("_bucket").agg(F.sum("_w").alias("_n"))
-    offs = _offsets(counts, "_bucket", "_n")
-    ranked = local.join(F.broadcast(offs), "_bucket").select(
-        *[F.col(c).alias(f"_k_{c}") for c in order],
-        (F.col("_local") + F.col("_offset") + F.lit(1)).cast("long").alias(name))
-    cond = None
+    placed = in_ranges(df.groupBy(*order).agg(F.count(F.lit(1)).alias("_n")), order)
+    starts = placed.groupBy("_range").agg(F.sum("_n").alias("_n")).select(
+        "_range", _earlier("_n", []).alias("_start"))
+    before = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (placed.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+              .join(F.broadcast(starts), "_range")
+              .select(*[F.col(c).alias(f"_k_{c}") for c in order],
+                      (F.col("_before") + F.col("_start") + F.lit(1)).cast("long").alias(name)))
+    same = F.lit(True)
     for c in order:
-        e = df[c].eqNullSafe(ranked[f"_k_{c}"])
-        cond = e if cond is None else cond & e
-    return df.join(ranked, cond).drop(*[f"_k_{c}" for c in order])
+        same = same & df[c].eqNullSafe(ranked[f"_k_{c}"])
+    return df.join(ranked, same).drop(*[f"_k_{c}" for c in order])

@@ -19,8 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.operators.ranking import rank_by_distinct_keys
 from clicklens.operators.skew import hot_keys, is_hot
 from clicklens.schema import SEQUENCE_ORDER, TIME, key_name
+from clicklens.session import stored
 
 NEXT, PREV, CUMCOUNT, COUNT = "next", "prev", "cumcount", "count"
 ALL_FEATURES = (NEXT, PREV, CUMCOUNT, COUNT)
@@ -92,20 +94,19 @@ def time_rank(df: DataFrame, t: str = TIME, tie: str = "instance_id", name: str
     a group of copies filling one task: see
     :func:`clicklens.operators.ranking.rank_by_distinct_keys`.
     """
-    from clicklens.operators.ranking import rank_by_distinct_keys
     return rank_by_distinct_keys(df, [t, tie], name=name)
 
 
 # ---- skew-safe form ------------------------------------------------------------
 
 HOT_GROUP_ROWS = 5_000_000
-MAX_SLICES = 1024
+SLICE_ROWS = 1_000_000
 
 
 def add_sequence_features_skew_safe(df: DataFrame, key_sets: list[list[str]], order: list[str] | None = None,
                                     features: tuple[str, ...] = ALL_FEATURES, t: str = TIME,
                                     dtype: str = "long", hot_rows: int = HOT_GROUP_ROWS,
-                                    max_slices: int = MAX_SLICES, within: tuple[str, ...] = ()) -> DataFrame:
+                                    slice_rows: int = SLICE_ROWS, within: tuple[str, ...] = ()) -> DataFrame:
     """:func:`add_sequence_features` that never puts one huge group into one task.
 
     Every key set must contain the first key of ``key_sets[0]`` (the user for
@@ -113,9 +114,8 @@ def add_sequence_features_skew_safe(df: DataFrame, key_sets: list[list[str]], or
     hot. There are at most ``rows / hot_rows`` of them, so they are collected
     first (see :mod:`clicklens.operators.skew`); without hot values the plain
     plan is used as is. Rows of other keys take the plain window plan (one
-    exchange on the leading key). Rows of hot keys are cut into slices at
-    tuple cut points on the full order (from a bounded sample). Each (group,
-    slice) piece is windowed on its own. Per-piece summaries (row count, first
+    exchange on the leading key). Rows of hot keys are stored in slices of the
+    full order, of about ``slice_rows`` rows each. Each (group, slice) piece is windowed on its own. Per-piece summaries (row count, first
     and last time) are ordered per group to give each piece its row offset and
     its neighbours across slice borders. Slices follow the window order, so
     the results equal the plain plan exactly.
@@ -132,21 +132,17 @@ def add_sequence_features_skew_safe(df: DataFrame, key_sets: list[list[str]], or
     normal = df.where(~is_hot(lead_key, hot) | F.col(lead_key).isNull())
     heavy = df.where(is_hot(lead_key, hot))
     plain = add_sequence_features(normal, key_sets, order, features, t, dtype, within)
-    split = _sliced_sequence_features(heavy, key_sets, order, features, t, dtype, hot_rows, max_slices, within)
+    split = _sliced_sequence_features(heavy, key_sets, order, features, t, dtype, slice_rows, within)
     return plain.unionByName(split.select(*plain.columns))
 
 
-def _sliced_sequence_features(rows: DataFrame, key_sets, order, features, t, dtype, rows_per_slice,
-                              max_slices, within=()) -> DataFrame:
-    from clicklens.operators.ranking import composite_bucket_of, composite_cut_points
-
-    # Slices are cut on the full order tuple, so a busy second is split by its tie-breaks;
+def _sliced_sequence_features(rows: DataFrame, key_sets, order, features, t, dtype, slice_rows,
+                              within=()) -> DataFrame:
+    # Slices are ranges of the full order tuple, so a busy second is split by its tie-breaks;
     # rows equal in every order column stay together and keep their relative order.
-    # A missing value orders before any other, as in the windows.
-    places = {f"_o{i}": F.coalesce(F.col(c).cast("long"), F.lit(-(1 << 63))) for i, c in enumerate(order)}
-    placed = rows.withColumns(places)
-    cuts = composite_cut_points(placed, list(places), max_slices, max(1, rows_per_slice // 4))
-    sliced = placed.withColumn("_slice", composite_bucket_of([F.col(c) for c in places], cuts)).drop(*places)
+    slices = -(-rows.count() // slice_rows)
+    sliced = stored(rows.repartitionByRange(max(1, slices), *order).withColumn("_slice", F.spark_partition_id()),
+                    "slices")
     out = sliced
     for keys in key_sets:
         piece = [*keys, *within, "_slice"]

@@ -14,7 +14,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution coalesces small
 # shuffle partitions, turns joins with a measured small side into broadcasts,
@@ -65,6 +65,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return join_path(shared_work_dir(spark), "clicklens", job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df``, written to a fresh folder for ``job`` and read back.
+
+    What is built on it reads files that outlive any executor, and Spark knows their real size.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
     """The folder in which ``job`` keeps its progress over ``table`` of ``data_dir``, the same in every session.
 

@@ -24,7 +24,7 @@ def in_order(df):
 def test_sliced_sequences_keep_clicks_without_a_key(spark):
     df = clicks(spark)
     plain = sequence.add_sequence_features(df, K5)
-    sliced = sequence.add_sequence_features_skew_safe(df, K5, hot_rows=5, max_slices=8)
+    sliced = sequence.add_sequence_features_skew_safe(df, K5, hot_rows=5, slice_rows=4)
     assert sliced.columns == plain.columns
     assert in_order(sliced) == in_order(plain)
 

@@ -1,11 +1,12 @@
-"""Exact ranks from bucketed windows equal plain global window ranks."""
+"""Exact ranks from range partitions equal plain global window ranks."""
 
 from __future__ import annotations
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clicklens.operators.ranking import dense_code_dictionary, global_rank, quantile_cut_points
+from clicklens.operators.encode import fit_id_dictionaries
+from clicklens.operators.ranking import dense_codes, in_ranges, rank_by_distinct_keys
 
 
 def skewed(spark):
@@ -17,35 +18,51 @@ def skewed(spark):
         (F.col("id") % 13).alias("tie"))
 
 
-def test_dense_codes_with_many_buckets(spark):
-    df = skewed(spark)
-    cuts = quantile_cut_points(df, ["v"], max_buckets=16, rows_per_bucket=50)["v"]
-    assert len(cuts) > 3
-    got = {r.v: r.code for r in dense_code_dictionary(df, "v", cuts).collect()}
-    values = sorted({r.v for r in df.collect() if r.v is not None})
-    assert got == {v: i for i, v in enumerate(values)}
+def test_values_are_placed_in_several_ranges(spark):
+    # Without adaptive execution, small ranges aren't merged.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        placed = in_ranges(skewed(spark).select("v").distinct(), ["v"]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len({r._range for r in placed}) > 3
+    in_order = sorted(placed, key=lambda r: (r._range, r._place))
+    assert [r.v for r in in_order] == sorted((r.v for r in placed), key=lambda v: (v is not None, v or 0))
 
 
-def test_rank_with_many_buckets_matches_window(spark):
-    df = skewed(spark).where(F.col("v").isNotNull())
-    got = global_rank(df, ["v", "tie"], name="r", rows_per_bucket=100, max_buckets=32)
-    want = df.withColumn("r", F.rank().over(Window.orderBy("v", "tie")))
-    assert sorted(got.select("v", "tie", "r").collect()) == sorted(want.select("v", "tie", "r").collect())
-    dense = global_rank(df, ["v", "tie"], name="r", dense=True, rows_per_bucket=100, max_buckets=32)
-    want_dense = df.withColumn("r", F.dense_rank().over(Window.orderBy("v", "tie")))
-    assert sorted(dense.select("v", "tie", "r").collect()) == sorted(want_dense.select("v", "tie", "r").collect())
+def test_codes_in_groups_of_unlike_sizes(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = skewed(spark).where("v is not null").withColumn("group", F.when(F.col("v") < 600, "a").otherwise("b"))
+        got = {(r.group, r.v): r.code for r in dense_codes(df, ["group"], "v").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    values = {g: sorted({r.v for r in df.collect() if r.group == g}) for g in "ab"}
+    assert got == {(g, v): i for g in "ab" for i, v in enumerate(values[g])}
+
+
+def test_dictionaries_keep_the_missing_value_only_where_asked(spark):
+    df = spark.createDataFrame([(5, 5), (-1, -1), (-7, -7), (None, None), (5, 9)], "shop long, brand long")
+    got = {(r.column_name, r.raw_id): r.code for r in fit_id_dictionaries(df, ["shop"], ["brand"]).collect()}
+    assert got == {("shop", -7): 0, ("shop", -1): 1, ("shop", 5): 2,
+                   ("brand", -7): 0, ("brand", -1): -1, ("brand", 5): 1, ("brand", 9): 2}
+
+
+def test_dictionaries_of_an_empty_table(spark):
+    assert fit_id_dictionaries(spark.createDataFrame([], "shop long"), ["shop"], []).collect() == []
 
 
 def test_rank_by_distinct_keys_with_hot_tuple(spark):
-    from clicklens.operators.ranking import rank_by_distinct_keys
     # Made-up rows for the test: a third of them are copies of one (t, id) pair, plus NULLs.
     df = spark.range(6000).select(
         F.when(F.col("id") % 3 == 0, F.lit(500)).otherwise(F.col("id") % 997).cast("long").alias("t"),
         F.when(F.col("id") % 3 == 0, F.lit(42))
         .when(F.col("id") % 211 == 0, F.lit(None)).otherwise(F.col("id") % 13).cast("long").alias("iid"))
-    got = rank_by_distinct_keys(df, ["t", "iid"], name="r", rows_per_bucket=40, max_buckets=64, sample_rows=500)
     want = df.withColumn("r", F.rank().over(Window.orderBy("t", "iid")))
+
     def key(r):
         return (r.t, r.iid is not None, r.iid or 0, r.r)
-    assert sorted(got.select("t", "iid", "r").collect(), key=key) == \
-        sorted(want.select("t", "iid", "r").collect(), key=key)
+    for adaptive in ("false", "true"):
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        got = rank_by_distinct_keys(df, ["t", "iid"], name="r").select("t", "iid", "r").collect()
+        assert sorted(got, key=key) == sorted(want.select("t", "iid", "r").collect(), key=key)

@@ -55,7 +55,7 @@ def test_history_and_sequence_by_hand(spark):
     df = clicks(spark).repartition(3)
     users = [["user_id"]]
     rows = history.target_day_rows(df, 7)
-    rows = sequence.add_sequence_features_skew_safe(rows, users, hot_rows=1, max_slices=4)
+    rows = sequence.add_sequence_features_skew_safe(rows, users, hot_rows=1, slice_rows=2)
     activity = history.daily_key_activity(history.days_between(df, 0, 6), users)
     rows = history.attach_history_counts(rows, history.history_counts(activity, 7, (2, 7)), users, (2, 7))
     rows = history.attach_history_stats(rows, history.history_slice(df, 7, 7), 7,

@@ -19,7 +19,7 @@ def test_skew_safe_matches_plain(spark, sf001, hot_rows):
     day7 = read_clicks_with_time(spark, sf001).where(F.col("day") == 7) \
         .select("instance_id", "user_id", "item_id", "shop_id", "item_brand_id", "context_id", "context_timestamp")
     plain = sequence.add_sequence_features(day7, K5)
-    safe = sequence.add_sequence_features_skew_safe(day7, K5, hot_rows=hot_rows, max_slices=16)
+    safe = sequence.add_sequence_features_skew_safe(day7, K5, hot_rows=hot_rows, slice_rows=40)
     assert safe.columns == plain.columns
     assert sorted_rows(safe) == sorted_rows(plain)
 
@@ -31,5 +31,5 @@ def test_slices_split_a_hot_user(spark):
     df = spark.createDataFrame(rows, "instance_id long, user_id long, item_id long, shop_id long, "
                                      "item_brand_id long, context_id long, context_timestamp long")
     plain = sequence.add_sequence_features(df, K5)
-    safe = sequence.add_sequence_features_skew_safe(df, K5, hot_rows=50, max_slices=32)
+    safe = sequence.add_sequence_features_skew_safe(df, K5, hot_rows=50, slice_rows=13)
     assert sorted_rows(safe) == sorted_rows(plain)
