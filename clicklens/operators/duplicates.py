@@ -1,8 +1,10 @@
 """Click ids that occur on more than one row.
 
-Each copy group is counted in two aggregations: first per (id, full row), which
-collapses exact repeats on the map side, then per id. A heavily repeated id
-therefore never has its rows gathered in one task.
+Rows are compared by a 128-bit hash of their columns, and only among rows of one
+id, so what is shuffled is an id and a hash instead of long property lists. Copies
+are counted in two aggregations: first per id and hash, which collapses exact
+repeats before the shuffle, then per id. A heavily repeated id therefore never has
+its rows gathered in one task.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ def duplicate_ids(clicks: DataFrame, id_col: str = "instance_id",
     NULL and NaN equals NaN, as in grouping.
     """
     cols = [c for c in LOG_COLUMN_NAMES if c in clicks.columns and c not in ignore and c != id_col]
-    versions = clicks.groupBy(id_col, *cols).agg(F.count(F.lit(1)).alias("_n"))
+    # A hash passes over NULLs, so which columns are NULL is hashed as well.
+    content = [*[F.col(c).isNull() for c in cols], *cols]
+    versions = (clicks.select(id_col, F.xxhash64(F.lit(0), *content).alias("_a"), F.xxhash64(F.lit(1), *content).alias("_b"))
+                .groupBy(id_col, "_a", "_b").agg(F.count(F.lit(1)).alias("_n")))
     per_id = versions.groupBy(id_col).agg(
         F.sum("_n").cast("long").alias("copies"),
         F.count(F.lit(1)).cast("long").alias("distinct_versions"))

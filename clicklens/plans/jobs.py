@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from clicklens.functions import time as tfn
 from clicklens.functions.levels import decode_levels, nan_to_null
 from clicklens.operators import groups, history, sequence
+from clicklens.operators.daily_stats import attach_stats_before, daily_key_stats
 from clicklens.operators.encode import apply_id_dictionaries, fit_id_dictionaries
 from clicklens.operators.history import target_day_rows
 from clicklens.schema import (
     BRAND_COLUMN, DENSE_ID_COLUMNS, DISTINCT_PAIRS, DOUBLE_COLUMNS, HISTORY_GAPS, K5, K9,
     LEVEL_CODE_COLUMNS, RAW_KEY_COLUMNS, STAT_PAIRS, TARGET_DAY, VALIDATION_HOUR,
 )
+from clicklens.session import stored
 from clicklens.sources.logs import read_click_logs, read_clicks_with_time, read_table
 
 ROW_IDS = ["instance_id", *RAW_KEY_COLUMNS]
@@ -296,6 +298,20 @@ def history_stats_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*ROW_IDS, *_stat_names(STAT_PAIRS, STAT_PAIRS, DISTINCT_PAIRS))
 
 
+def history_stats_by_day(spark: SparkSession, data_dir: str, first_day: int = 0, last_day: int = TARGET_DAY,
+                         gap: int = 7) -> DataFrame:
+    """The 41 history statistics of every click from ``first_day`` to ``last_day``, each for its own day.
+
+    One stored table of daily statistics serves all days. Distinct counts are estimates, exact for small ones.
+    """
+    clicks = _decoded(read_clicks_with_time(spark, data_dir))
+    rows = history.days_between(clicks, first_day, last_day).select(
+        "instance_id", F.col("day").cast("int").alias("day"), *RAW_KEY_COLUMNS)
+    daily = stored(daily_key_stats(history.days_between(clicks, first_day - gap, last_day)), "daily_key_stats")
+    out = attach_stats_before(rows, daily, gap)
+    return out.select(*rows.columns, *_stat_names(STAT_PAIRS, STAT_PAIRS, DISTINCT_PAIRS, gap))
+
+
 # ---- stored tables: prepared clicks, row keys ------------------------------
 
 def prepare_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,10 +374,14 @@ def submission_file(spark: SparkSession, data_dir: str, run_id: str = "gbt_tuned
 # ---- feature table checks --------------------------------------------------
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 77 model feature columns of the target-day feature table (from its schema)."""
+    """The 77 model feature columns of the target-day feature table of these logs.
+
+    The table is built without rows, as only its schema is asked for.
+    """
     from clicklens.plans.features import build_feature_table, feature_columns as names
     from clicklens.plans.prepare import prepare_clicks as prepare
-    ft = build_feature_table(prepare(read_click_logs(spark, data_dir)))
+    no_clicks = spark.createDataFrame([], read_click_logs(spark, data_dir).schema)
+    ft = build_feature_table(prepare(no_clicks))
     return spark.createDataFrame([(n,) for n in names(ft)], "feature string")
 
 
