@@ -2,10 +2,10 @@
 
 Every job reads its tables as a file stream, runs until the available input is
 consumed (``availableNow``), and keeps its progress in a checkpoint folder, so
-a stopped job resumes where it left off. Output goes through
-:class:`~clicklens.streaming.sink.CommittedBatchSink`, which commits each
-micro-batch exactly once. The job functions return the final result as a
-batch DataFrame read from the committed output.
+a stopped job resumes where it left off. Streams that only append rows write
+Parquet files, each batch once. Others, which update totals or write several
+tables per batch, go through :class:`~clicklens.streaming.sink.CommittedBatchSink`.
+The job functions return the final result as a batch DataFrame.
 
 Patterns used:
 
@@ -71,6 +71,14 @@ def run_until_caught_up(df: DataFrame, on_batch: Callable[[DataFrame, int], None
         raise RuntimeError(str(q.exception()))
 
 
+def appended_rows(df: DataFrame, folder: str) -> DataFrame:
+    """Append what the stream ``df`` has not yet written to the Parquet table in ``folder``; return the whole table."""
+    path = join_path(folder, "rows")
+    (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", join_path(folder, "checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Each key's values from the latest batch that updated it."""
     packed = F.struct(*[F.col(v) for v in values])
@@ -123,34 +131,34 @@ def stream_hourly_shop_activity(spark: SparkSession, data_dir: str) -> DataFrame
     return out.select("shop_id", F.col("day").cast("int"), F.col("hour").cast("int"), "clicks", "conversions")
 
 
-def stream_watermarked_hourly_counts(spark: SparkSession, data_dir: str,
-                                     lateness: str = "2 hours") -> DataFrame:
-    """Hourly clicks and purchases per shop; each hour closes after ``lateness``.
+def closed_hours(clicks: DataFrame, lateness: str) -> DataFrame:
+    """Hourly clicks and purchases per shop of a click stream; each hour closes after ``lateness``.
 
     Rows that arrive after their hour has closed are dropped, and an hour still
     open when the input ends is not emitted. Hours are whole hours, so local and
     UTC hour boundaries coincide.
     """
-    folder = new_run_dir(spark, "stream_watermarked_hourly_counts")
-    clicks = click_stream(spark, data_dir, ("train_log",)) \
-        .withColumn("event_time", F.timestamp_seconds("context_timestamp"))
-    windowed = (clicks.withWatermark("event_time", lateness)
+    windowed = (clicks.withColumn("event_time", F.timestamp_seconds("context_timestamp"))
+                .withWatermark("event_time", lateness)
                 .groupBy(F.window("event_time", "1 hour").alias("w"), "shop_id")
                 .agg(F.count(F.lit(1)).cast("long").alias("clicks"),
                      F.sum(F.coalesce(F.col("is_trade").cast("long"), F.lit(0))).cast("long").alias("conversions")))
     start = F.unix_seconds(F.col("w.start"))
-    closed = windowed.select("shop_id", day_index(start).alias("day"), local_hour(start).alias("hour"),
-                             "clicks", "conversions")
-    sink = CommittedBatchSink(spark, join_path(folder, "hours"))
-    run_until_caught_up(closed, sink.write, join_path(folder, "checkpoint"), "append")
-    return sink.read().drop("batch_id")
+    return windowed.select("shop_id", day_index(start).alias("day"), local_hour(start).alias("hour"),
+                           "clicks", "conversions")
+
+
+def stream_watermarked_hourly_counts(spark: SparkSession, data_dir: str,
+                                     lateness: str = "2 hours") -> DataFrame:
+    """Hourly clicks and purchases per shop as the training log streams in, without hours that are still open."""
+    return appended_rows(closed_hours(click_stream(spark, data_dir, ("train_log",)), lateness),
+                         new_run_dir(spark, "stream_watermarked_hourly_counts"))
 
 
 # ---- history lookups -------------------------------------------------------
 
 def stream_attach_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 36 history counts attached to target-afternoon clicks as the scoring logs stream in."""
-    folder = new_run_dir(spark, "stream_attach_history")
     clicks = with_day_hour(read_click_logs(spark, data_dir))
     activity = history.daily_key_activity(
         history.days_between(clicks, TARGET_DAY - max(HISTORY_GAPS), TARGET_DAY - 1), K9)
@@ -160,10 +168,8 @@ def stream_attach_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("instance_id", *RAW_KEY_COLUMNS)
     attached = history.attach_history_counts(stream, counts, K9, HISTORY_GAPS)
     cols = history.history_count_columns(K9, HISTORY_GAPS, True, True, True)
-    sink = CommittedBatchSink(spark, join_path(folder, "rows"))
-    run_until_caught_up(attached.select("instance_id", *RAW_KEY_COLUMNS, *cols), sink.write,
-                        join_path(folder, "checkpoint"))
-    return sink.read().drop("batch_id")
+    return appended_rows(attached.select("instance_id", *RAW_KEY_COLUMNS, *cols),
+                         new_run_dir(spark, "stream_attach_history"))
 
 
 # ---- order-dependent features recomputed for touched groups -----------------

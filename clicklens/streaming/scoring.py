@@ -23,8 +23,7 @@ from clicklens.schema import DOUBLE_COLUMNS, HISTORY_GAPS, K9, LIST_COLUMNS, LOG
 from clicklens.session import join_path, new_run_dir
 from clicklens.sources.logs import read_click_logs
 from clicklens.functions.time import with_day_hour
-from clicklens.streaming.jobs import click_stream, run_until_caught_up
-from clicklens.streaming.sink import CommittedBatchSink
+from clicklens.streaming.jobs import appended_rows, click_stream
 
 ATTRIBUTE_COLUMNS = [c for c in LOG_COLUMN_NAMES
                      if c not in LIST_COLUMNS and c not in ("instance_id", "context_timestamp", "is_trade")]
@@ -63,6 +62,4 @@ def stream_score_arrivals(spark: SparkSession, data_dir: str, params: M.Boosting
     arriving = arrival_features(click_stream(spark, data_dir, ("test_log_a", "test_log_b")), counts)
     scored = M.positive_probability(final.model, M.assemble(arriving, names, keep=["instance_id"])) \
         .select("instance_id", F.col("p").cast("double").alias("predicted_score"))
-    sink = CommittedBatchSink(spark, join_path(folder, "scores"))
-    run_until_caught_up(scored, sink.write, join_path(folder, "checkpoint"))
-    return sink.read("instance_id long, predicted_score double").drop("batch_id")
+    return appended_rows(scored, join_path(folder, "scores"))

@@ -105,3 +105,21 @@ def test_late_rows_correct_later_rows(spark, sf001):
     want, cols = rows_of_sql(sf001, ref.STREAM_USER_GAPS_SQL)
     assert got.columns == cols
     assert sorted(map(str, (tuple(r) for r in got.collect()))) == sorted(map(str, want))
+
+
+def test_late_clicks_of_a_closed_hour_are_dropped(spark):
+    # Made-up clicks for the test: (shop, minute since local midnight of day 0, purchase).
+    midnight = 20178 * 86400 - 8 * 3600
+    schema = "shop_id long, context_timestamp long, is_trade int"
+    src, folder = fresh_dir(), fresh_dir()
+
+    def run(name, clicks):
+        rows = [(shop, midnight + 60 * minute, bought) for shop, minute, bought in clicks]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(src, name))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+        return sorted(map(tuple, jobs.appended_rows(jobs.closed_hours(stream, "2 hours"), folder).collect()))
+
+    first = [(1, 0, 10, 2, 1)]  # the watermark is 12:30; hour 14 is open
+    assert run("a", [(1, 605, 1), (1, 650, None), (1, 870, 0)]) == first
+    # 10:20 comes too late; 13:10 does not.
+    assert run("b", [(1, 620, 1), (2, 790, 1), (1, 875, 1), (1, 1080, 0)]) == [*first, (1, 0, 14, 2, 1), (2, 0, 13, 1, 1)]
