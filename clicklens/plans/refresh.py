@@ -3,6 +3,9 @@
 The table is kept in versions. A delivery is a text file: labelled ones restate or add training clicks, others add
 clicks to be scored. Taking in deliveries writes a new version and then points to it, so a stopped run leaves the
 last version as it was, and deliveries that a version already has are left out.
+
+Each version also has the daily clicks and purchases of every key. A delivery changes them by the clicks that it adds
+and replaces, so the other clicks are not counted again.
 """
 
 from __future__ import annotations
@@ -12,11 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.functions.time import with_day_hour
+from clicklens.operators.history import daily_key_activity
 from clicklens.operators.scoring import write_score_file
 from clicklens.plans import model as M
 from clicklens.plans.conversion import JOB_PARAMS, curve_frame, feature_table_of
 from clicklens.plans.features import feature_columns
-from clicklens.schema import LOG_COLUMN_NAMES
+from clicklens.schema import K9, LOG_COLUMN_NAMES, RAW_KEY_COLUMNS, key_set_label
 from clicklens.session import input_state, join_path, new_run_dir, path_exists, read_text_file, write_text_file
 from clicklens.sources.logs import SCORING_LOGS, TRAIN_LOG, conform_log, read_table, union_logs
 from clicklens.sources.text_log import classify_lines
@@ -25,6 +30,21 @@ from clicklens.sources.text_log import classify_lines
 ORIGIN = ["file_name", "line_no", "is_training"]
 
 
+def known_activity(clicks: DataFrame) -> DataFrame:
+    """Daily clicks and purchases per key of every key set, of the clicks whose day and keys are known."""
+    known = F.col("day").isNotNull()
+    for key in RAW_KEY_COLUMNS:
+        known = known & (F.col(key).isNotNull() | ~F.col("key_set").isin([key_set_label(ks) for ks in K9 if key in ks]))
+    return daily_key_activity(with_day_hour(clicks), K9).where(known)
+
+
+def changed_activity(activity: DataFrame, added: DataFrame, replaced: DataFrame) -> DataFrame:
+    """``activity`` after clicks were added and others taken away; keys and days left without clicks have no row."""
+    less = known_activity(replaced).withColumns({n: -F.col(n) for n in ("clicks", "conversions")})
+    return (activity.unionByName(known_activity(added)).unionByName(less).groupBy("key_set", *RAW_KEY_COLUMNS, "day")
+            .agg(F.sum("clicks").alias("clicks"), F.sum("conversions").alias("conversions")).where("clicks > 0"))
+
+
 class ClickTable:
     """The current version of the clicks in ``folder``, and how it takes in deliveries."""
 
@@ -44,10 +64,11 @@ class ClickTable:
     def _current(self, part: str) -> DataFrame:
         return self.spark.read.parquet(join_path(read_text_file(self.spark, self._versions()[-1]), part))
 
-    def _commit(self, attempt: str, clicks: DataFrame, files: DataFrame) -> None:
+    def _commit(self, attempt: str, clicks: DataFrame, files: DataFrame, activity: DataFrame) -> None:
         number = len(self._versions())
         clicks.write.parquet(join_path(attempt, "clicks"))
         files.write.parquet(join_path(attempt, "deliveries"))
+        activity.write.parquet(join_path(attempt, "activity"))
         write_text_file(self.spark, join_path(self.folder, "versions", f"{number:09d}"), attempt)
 
     def _attempt(self) -> str:
@@ -60,7 +81,8 @@ class ClickTable:
         rows = [conform_log(log).select("*", F.lit(None).cast("string").alias("file_name"),
                                         F.lit(None).cast("long").alias("line_no"), F.lit(k).alias("is_training"))
                 for log, k in kinds]
-        self._commit(self._attempt(), rows[0].unionByName(rows[1]), self.spark.createDataFrame([], "file_name string"))
+        clicks = rows[0].unionByName(rows[1])
+        self._commit(self._attempt(), clicks, self.spark.createDataFrame([], "file_name string"), known_activity(clicks))
 
     def read(self) -> DataFrame:
         """All current clicks: the log columns and ``ORIGIN``."""
@@ -73,6 +95,10 @@ class ClickTable:
         """``file_name`` of every delivery that the current version has."""
         return self._current("deliveries")
 
+    def daily_activity(self) -> DataFrame:
+        """Daily clicks and purchases per key of every key set, of all current clicks."""
+        return self._current("activity")
+
     def take_in(self, lines: DataFrame) -> DataFrame:
         """Apply the deliveries in ``lines`` that are new; returns their lines that cannot be read.
 
@@ -93,13 +119,16 @@ class ClickTable:
         clicks = self.read()
         delivered = clicks.where("is_training and file_name is not null").select("instance_id", place.alias("had"))
         # a line that arrived earlier but comes later in order stays
-        winners = (restated.join(delivered, "instance_id", "left").where("had is null or had < struct(new.file_name, new.line_no)")
-                   .select("new.*"))
-        kept = clicks.join(winners.select("instance_id", F.lit(True).alias("is_training")),
-                           ["instance_id", "is_training"], "left_anti")
-        self._commit(attempt, kept.select(*LOG_COLUMN_NAMES, *ORIGIN).unionByName(winners)
-                     .unionByName(valid.where("not is_training")),
-                     known.unionByName(new.select("file_name").distinct()))
+        winners_path = join_path(attempt, "winners")
+        (restated.join(delivered, "instance_id", "left")
+         .where("had is null or had < struct(new.file_name, new.line_no)").select("new.*").write.parquet(winners_path))
+        winners = self.spark.read.parquet(winners_path)
+        ids = winners.select("instance_id", F.lit(True).alias("is_training"))
+        kept, replaced = (clicks.join(ids, ["instance_id", "is_training"], how).select(*LOG_COLUMN_NAMES, *ORIGIN)
+                          for how in ("left_anti", "left_semi"))
+        added = winners.unionByName(valid.where("not is_training"))
+        self._commit(attempt, kept.unionByName(added), known.unionByName(new.select("file_name").distinct()),
+                     changed_activity(self.daily_activity(), added, replaced))
         return lines_read.where("not is_valid").select("file_name", "line_no", "reason", "line")
 
 
@@ -118,11 +147,28 @@ def rescore(table: ClickTable, folder: str, params: M.BoostingParams = JOB_PARAM
     return scores
 
 
+def click_table_of(spark: SparkSession, data_dir: str, folder: str) -> ClickTable:
+    """A new click table in ``folder`` with the three logs of ``data_dir``."""
+    table = ClickTable(spark, folder)
+    table.start(read_table(spark, data_dir, TRAIN_LOG), union_logs([read_table(spark, data_dir, n) for n in SCORING_LOGS]))
+    return table
+
+
 def refresh_scores_with_deliveries(spark: SparkSession, data_dir: str, params: M.BoostingParams = JOB_PARAMS) -> DataFrame:
     """Take in the text deliveries and rescore: corrected and added clicks, new features, a refitted model."""
     folder = new_run_dir(spark, "refresh_scores")
-    table = ClickTable(spark, join_path(folder, "clicks"))
-    table.start(read_table(spark, data_dir, TRAIN_LOG), union_logs([read_table(spark, data_dir, n) for n in SCORING_LOGS]))
+    table = click_table_of(spark, data_dir, join_path(folder, "clicks"))
     bad = table.take_in(read_table(spark, data_dir, "log_lines"))
     bad.write.parquet(join_path(folder, "quarantine"))
     return rescore(table, folder, params)
+
+
+def refresh_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily clicks and purchases per key, kept correct as one text delivery after another adds and restates clicks."""
+    folder = new_run_dir(spark, "refresh_activity")
+    table = click_table_of(spark, data_dir, join_path(folder, "clicks"))
+    lines = read_table(spark, data_dir, "log_lines")
+    for (name,) in sorted(lines.select("file_name").where("file_name is not null").distinct().collect()):
+        bad = table.take_in(lines.where(F.col("file_name") == name))
+        bad.write.mode("append").parquet(join_path(folder, "quarantine"))
+    return table.daily_activity()

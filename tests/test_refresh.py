@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from clicklens.functions.time import with_day_hour
+from clicklens.operators.history import daily_key_activity
 from clicklens.operators.scoring import write_score_file
 from clicklens.plans.deliveries import clicks_from_text_files, merge_corrections, parse_log_lines
-from clicklens.plans.refresh import ClickTable
+from clicklens.plans.refresh import ClickTable, refresh_daily_activity
 from clicklens.schema import LOG_COLUMN_NAMES
 from clicklens.session import join_path, new_run_dir
-from clicklens.sources.text_log import parse_click_lines, read_text_deliveries, write_text_deliveries
+from clicklens.sources.logs import union_logs
+from clicklens.sources.text_log import classify_lines, parse_click_lines, read_text_deliveries, write_text_deliveries
 
 
 def rows(df):
@@ -59,6 +63,21 @@ def test_a_delivery_counts_once_and_in_any_order(spark, sf0001):
     assert found[0] == found[1]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_activity_kept_by_deliveries_equals_a_count_from_scratch(spark, data_root, folder):
+    data = f"{data_root}/{folder}"
+    train, lines, *scoring = (spark.read.parquet(f"{data}/{t}.parquet")
+                              for t in ("train_log", "log_lines", "test_log_a", "test_log_b"))
+    labelled = F.array_contains("header", "is_trade")
+    further = classify_lines(lines).where(F.col("is_valid") & ~labelled)
+    clicks = union_logs([merge_corrections(train, lines), *scoring, further.select(LOG_COLUMN_NAMES)])
+    counted = daily_key_activity(with_day_hour(clicks))
+    wanted = [r for r in counted.collect() if r.day is not None and None not in [r[k] for k in r.key_set.split("+")]]
+    got = refresh_daily_activity(spark, data)
+    assert got.columns == counted.columns
+    assert Counter(map(str, wanted)) == rows(got)
+
+
 def test_parts_of_a_score_file_join_to_one_file(spark):
     scores = spark.range(500).select(F.col("id").alias("request_no"), (F.col("id") * 7).alias("instance_id"),
                                      F.when(F.col("id") % 5 > 0, F.col("id") / 500).alias("predicted_score"))
