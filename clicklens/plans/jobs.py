@@ -9,7 +9,7 @@ Jobs that must store something write below the session's shared work folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.functions import time as tfn
@@ -18,6 +18,7 @@ from clicklens.operators import groups, history, sequence
 from clicklens.operators.daily_stats import attach_stats_before, daily_key_stats
 from clicklens.operators.encode import apply_id_dictionaries, fit_id_dictionaries
 from clicklens.operators.history import target_day_rows
+from clicklens.operators.search_match import match_counts
 from clicklens.schema import (
     BRAND_COLUMN, DENSE_ID_COLUMNS, DISTINCT_PAIRS, DOUBLE_COLUMNS, HISTORY_GAPS, K5, K9,
     LEVEL_CODE_COLUMNS, RAW_KEY_COLUMNS, STAT_PAIRS, TARGET_DAY, VALIDATION_HOUR,
@@ -62,6 +63,11 @@ def day_index(spark: SparkSession, data_dir: str) -> DataFrame:
                     tfn.patched_day_of_month("context_timestamp").alias("reference_day"))
 
 
+def query_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per click: the categories and properties that the item has, that the search asked for, and that agree."""
+    return match_counts(read_click_logs(spark, data_dir))
+
+
 def decode_level_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded level numbers of the five level-code columns of every click."""
     c = read_click_logs(spark, data_dir)
@@ -371,6 +377,26 @@ def submission_file(spark: SparkSession, data_dir: str, run_id: str = "gbt_tuned
     return out
 
 
+def blend_model_runs(spark: SparkSession, data_dir: str, first: str = "gbt_baseline",
+                     second: str = "gbt_tuned_v2") -> DataFrame:
+    """Scores of the requested ids by the blend of two earlier runs that fits the labels best, also as a score file.
+
+    The losses of all weights are stored beside the file: weight 1 is the first run alone, 0 the second.
+    """
+    from clicklens.operators import scoring
+    from clicklens.session import join_path, new_run_dir
+    folder = new_run_dir(spark, "blend_model_runs")
+    scores = scoring.scores_of_two_runs(read_table(spark, data_dir, "past_scores"), first, second)
+    labels = read_table(spark, data_dir, "train_log").select("instance_id", "is_trade")
+    scoring.blend_losses(scores, labels).write.parquet(join_path(folder, "losses"))
+    best = spark.read.parquet(join_path(folder, "losses")).orderBy("log_loss", "weight").first()
+    weight = F.lit(best.weight if best else 0.0)
+    blended = scores.select("instance_id", scoring.blend(weight).alias("predicted_score"))
+    out = scoring.scores_for_requests(read_table(spark, data_dir, "submission_ids"), blended)
+    scoring.write_score_file(out, join_path(folder, "scores"))
+    return out.withColumn("weight", weight)
+
+
 # ---- feature table checks --------------------------------------------------
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,9 +412,11 @@ def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_max(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maximum of every engineered feature of the stored target-day feature table."""
-    from clicklens.plans.conversion import stored_feature_table
+    """Maximum of every engineered feature of the target-day feature table, taken while the table is stored."""
+    from clicklens.plans.conversion import feature_table_of
     from clicklens.plans.features import engineered_feature_names
     from clicklens.session import new_run_dir
-    ft = stored_feature_table(spark, data_dir, new_run_dir(spark, "feature_max"))
-    return groups.feature_max(ft, engineered_feature_names())
+    maxima = Observation()
+    feature_table_of(read_click_logs(spark, data_dir), new_run_dir(spark, "feature_max"), maxima=maxima)
+    return spark.createDataFrame([(n, maxima.get[n]) for n in engineered_feature_names()],
+                                 "feature string, max_value double")

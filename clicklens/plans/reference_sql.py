@@ -420,3 +420,42 @@ def _feature_names() -> list[str]:
 
 # The 21 prepared columns that are features, then the 56 engineered ones.
 FEATURE_COLUMNS_SQL = "SELECT unnest([" + ", ".join(f"'{c}'" for c in _feature_names()) + "]) AS feature"
+
+
+def _ids_sql(texts: str) -> str:
+    return (f"list_distinct(list_filter(list_transform({texts}, lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), "
+            "lambda x: x NOT IN ('', '-1')))")
+
+
+_ENTRIES = "string_split(predict_category_property, ';')"
+QUERY_ITEM_MATCH_SQL = f"""
+WITH logs AS (
+  SELECT instance_id, item_category_list, item_property_list, predict_category_property FROM train_log
+  UNION ALL SELECT instance_id, item_category_list, item_property_list, predict_category_property FROM test_log_a
+  UNION ALL SELECT instance_id, item_category_list, item_property_list, predict_category_property FROM test_log_b),
+ids AS (
+  SELECT instance_id,
+    {_ids_sql("string_split(item_category_list, ';')")} AS ic,
+    {_ids_sql("string_split(item_property_list, ';')")} AS ip,
+    {_ids_sql(f"list_transform({_ENTRIES}, lambda e: string_split(e, ':')[1])")} AS qc,
+    {_ids_sql(f"flatten(list_transform({_ENTRIES}, lambda e: CASE WHEN instr(e, ':') > 0 THEN string_split(substr(e, instr(e, ':') + 1), ',') ELSE [] END))")} AS qp
+  FROM logs)
+SELECT instance_id, len(ic) AS item_categories, len(qc) AS query_categories,
+  CASE WHEN ic IS NOT NULL AND qc IS NOT NULL THEN len(list_intersect(ic, qc)) END AS matched_categories,
+  len(ip) AS item_properties, len(qp) AS query_properties,
+  CASE WHEN ip IS NOT NULL AND qp IS NOT NULL THEN len(list_intersect(ip, qp)) END AS matched_properties
+FROM ids"""
+
+BLEND_MODEL_RUNS_SQL = """
+WITH s AS (
+  SELECT instance_id, avg(predicted_score) FILTER (run_id = 'gbt_baseline') AS a,
+    avg(predicted_score) FILTER (run_id = 'gbt_tuned_v2') AS b
+  FROM past_scores WHERE predicted_score IS NOT NULL AND NOT isnan(predicted_score) GROUP BY instance_id),
+blends AS (
+  SELECT range / 100.0 AS w, is_trade AS y, least(greatest(w * a + (1 - w) * b, 1e-15), 1 - 1e-15) AS p
+  FROM train_log JOIN s USING (instance_id), range(101)
+  WHERE is_trade IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL),
+losses AS (SELECT w, avg(-(y * ln(p) + (1 - y) * ln(1 - p))) AS loss FROM blends GROUP BY w),
+best AS (SELECT coalesce((SELECT w FROM losses ORDER BY loss, w LIMIT 1), 0)::DOUBLE AS weight)
+SELECT request_no, r.instance_id, coalesce(weight * a + (1 - weight) * b, a, b) AS predicted_score, weight
+FROM submission_ids r CROSS JOIN best LEFT JOIN s ON r.instance_id = s.instance_id"""

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 import pytest
 
+from clicklens.operators.groups import feature_max
+from clicklens.operators.search_match import match_counts
 from clicklens.plans import deliveries, jobs
 from clicklens.plans import reference_sql as ref
+from clicklens.plans.conversion import stored_feature_table
+from clicklens.plans.features import engineered_feature_names
+from clicklens.session import new_run_dir
 from oracle import assert_matches_sql
 
 CASES = [
     ("align_scores", jobs.align_scores, ref.ALIGN_SCORES_SQL),
     ("log_loss", jobs.log_loss, ref.LOG_LOSS_SQL),
     ("submission_file", jobs.submission_file, ref.SUBMISSION_FILE_SQL),
+    ("blend_model_runs", jobs.blend_model_runs, ref.BLEND_MODEL_RUNS_SQL),
+    ("query_item_match", jobs.query_item_match, ref.QUERY_ITEM_MATCH_SQL),
     ("duplicate_click_ids", jobs.duplicate_click_ids, ref.DUPLICATE_CLICK_IDS_SQL),
     ("prepare_clicks", jobs.prepare_clicks, ref.PREPARE_CLICKS_SQL),
     ("reload_prepared_day", jobs.reload_prepared_day, ref.RELOAD_PREPARED_DAY_SQL),
@@ -28,3 +35,17 @@ CASES = [
 def test_job_matches_sql(spark, data_root, folder, name, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(job(spark, data_dir), data_dir, sql, rel=1e-9)
+
+
+def test_search_entries_of_odd_forms(spark):
+    # Made-up lists: white space, repeats, entries without a colon or with two, and missing columns.
+    rows = [(1, "7; 8 ;8;-1;", "1;2;3", "8:2, 3;9;7:x:y,2;-1:-1"), (2, None, "", "5:"), (3, "5", None, None)]
+    df = spark.createDataFrame(rows, "instance_id long, item_category_list string, item_property_list string, "
+                                     "predict_category_property string")
+    assert [tuple(r) for r in match_counts(df).orderBy("instance_id").collect()] == [
+        (1, 2, 3, 2, 3, 3, 2), (2, None, 1, None, 0, 0, 0), (3, 1, None, None, None, None, None)]
+
+
+def test_maxima_taken_while_writing_are_those_of_the_table(spark, sf0001):
+    table = stored_feature_table(spark, sf0001, new_run_dir(spark, "maxima-test"))
+    assert jobs.feature_max(spark, sf0001).collect() == feature_max(table, engineered_feature_names()).collect()
