@@ -418,5 +418,6 @@ def feature_max(spark: SparkSession, data_dir: str) -> DataFrame:
     from clicklens.session import new_run_dir
     maxima = Observation()
     feature_table_of(read_click_logs(spark, data_dir), new_run_dir(spark, "feature_max"), maxima=maxima)
-    return spark.createDataFrame([(n, maxima.get[n]) for n in engineered_feature_names()],
+    found = maxima.get
+    return spark.createDataFrame([(n, found[n]) for n in engineered_feature_names()],
                                  "feature string, max_value double")
