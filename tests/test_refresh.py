@@ -13,7 +13,7 @@ from clicklens.operators.scoring import write_score_file
 from clicklens.plans.deliveries import clicks_from_text_files, merge_corrections, parse_log_lines
 from clicklens.plans.refresh import ClickTable, refresh_daily_activity
 from clicklens.schema import LOG_COLUMN_NAMES
-from clicklens.session import join_path, new_run_dir
+from clicklens.session import input_state, join_path, new_run_dir
 from clicklens.sources.logs import union_logs
 from clicklens.sources.text_log import classify_lines, parse_click_lines, read_text_deliveries, write_text_deliveries
 
@@ -88,3 +88,17 @@ def test_parts_of_a_score_file_join_to_one_file(spark):
     assert head == "instance_id predicted_score"
     assert [x.split(" ")[0] for x in lines] == [str(7 * i) for i in range(500)]
     assert [float(x.split(" ")[1] or -1) for x in lines] == [i / 500 if i % 5 else -1 for i in range(500)]
+
+
+def test_a_small_delivery_writes_little(spark, sf001):
+    train, lines = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("train_log", "log_lines"))
+    table = ClickTable(spark, new_run_dir(spark, "click-table"))
+    table.start(train, spark.read.parquet(f"{sf001}/test_log_a.parquet"))
+
+    def size() -> int:
+        return sum(f[1] for part in ("clicks", "activity") for folder in table._parts()
+                   for f in input_state(spark, join_path(folder, part)))
+    before, clicks = size(), table.read().count()
+    table.take_in(lines.where("line_no <= 10"))
+    assert table.read().count() >= clicks
+    assert size() < 1.5 * before
