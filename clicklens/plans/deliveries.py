@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.operators.membership import without_keys
 from clicklens.plans.prepare import prepare_clicks, read_prepared, write_prepared
 from clicklens.schema import LOG_COLUMN_NAMES
 from clicklens.session import join_path, new_run_dir
@@ -64,13 +65,14 @@ def merge_corrections(train: DataFrame, lines: DataFrame) -> DataFrame:
     line with the greatest ``(file_name, line_no)`` wins; it replaces every
     training row with that id, and ids new to the log are added. The winner is
     picked with ``max_by`` (partially aggregated), so an id restated many times
-    is reduced on the map side. Merging the result again changes nothing.
+    is reduced on the map side. Of the training log, only rows that may be
+    restated are shuffled. Merging the result again changes nothing.
     """
     classified = classify_lines(lines).where(F.col("is_valid") & F.array_contains("header", "is_trade"))
     packed = F.struct(*[F.col(c) for c in LOG_COLUMN_NAMES])
     winners = classified.groupBy("instance_id").agg(
         F.max_by(packed, F.struct("file_name", "line_no")).alias("w")).select("w.*")
-    kept = conform_log(train).join(winners.select("instance_id"), "instance_id", "left_anti")
+    kept = without_keys(conform_log(train), "instance_id", classified.select("instance_id").distinct())
     return kept.select(LOG_COLUMN_NAMES).unionByName(winners.select(LOG_COLUMN_NAMES))
 
 

@@ -102,3 +102,20 @@ def test_a_small_delivery_writes_little(spark, sf001):
     table.take_in(lines.where("line_no <= 10"))
     assert table.read().count() >= clicks
     assert size() < 1.5 * before
+
+
+def test_only_restated_clicks_are_shuffled(spark, sf0001):
+    train = spark.range(0, 40_000, 1, 4).withColumnRenamed("id", "instance_id")
+    lines = spark.read.parquet(f"{sf0001}/log_lines.parquet")
+    merged = merge_corrections(train, lines).where("instance_id < 40000 and user_id is null")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        parts = (merged.groupBy(F.spark_partition_id().alias("part"))
+                 .agg(F.count("*").alias("n"), F.min("instance_id").alias("low"), F.max("instance_id").alias("high")))
+        found = parts.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r.n for r in found) == 40_000
+    # rows that stay where they were are still in their old partitions of 10,000 ids
+    assert sum(r.n for r in found if r.low // 10_000 == r.high // 10_000) > 39_000
