@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from clicklens.operators import sequence
+from clicklens.operators import history, sequence
 from clicklens.schema import K5
 from clicklens.sources.logs import read_clicks_with_time
 
@@ -33,3 +33,15 @@ def test_slices_split_a_hot_user(spark):
     plain = sequence.add_sequence_features(df, K5)
     safe = sequence.add_sequence_features_skew_safe(df, K5, hot_rows=50, slice_rows=13)
     assert sorted_rows(safe) == sorted_rows(plain)
+
+
+def test_more_clicks_mean_more_tasks_and_not_larger_ones(spark):
+    users = F.col("id") % 5000
+    rows = spark.range(1_000_000).select(users.alias("user_id"), F.col("id").alias("context_timestamp"))
+    counts = spark.range(5000).selectExpr("'user_id' key_set", "id user_id", "1L q7", "0L c7")
+    sequences = sequence.add_sequence_features_skew_safe(rows, [["user_id"]], ["context_timestamp"])
+    attached = history.attach_history_counts_shared(rows, counts, [["user_id"]], (7,))
+    for found in (sequences, attached):
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 1_000_000
+        assert max(sizes) < 100_000
