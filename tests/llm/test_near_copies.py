@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from clicklens.llm import near_copies
 
 
@@ -65,3 +67,19 @@ def test_no_link_is_lost(spark):
     assert len(set(wanted)) < 350
     # minhash tables can miss a link that is just similar enough, of which there are 280 here
     assert sum(found[i] != w for i, w in enumerate(wanted)) <= 2
+
+
+def test_documents_are_compared_even_if_no_hub_is_like_them(spark):
+    # Made-up texts: 40 pairs of near copies, which all share every table.
+    rng = random.Random(5)
+    texts = []
+    for _ in range(40):
+        words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(60)]
+        texts += [" ".join(words), " ".join([*words, "more"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one = F.array(*(F.lit(k).cast("long") for k in range(near_copies.HALVES)))
+    sets = near_copies.sketches(docs, 2).select(F.col("row").alias("id"), "doc_id", "n_shingles", one.alias("a"), one.alias("b"))
+    labels = sets.select("id", F.col("id").alias("component"))
+    links = near_copies._link_tables(docs, sets, labels, near_copies.HALVES, 2, 80)
+    numbers = {r.id: r.doc_id for r in sets.collect()}
+    assert {frozenset((numbers[r.id] // 2, numbers[r.hub] // 2)) for r in links.collect()} == {frozenset([k]) for k in range(40)}
