@@ -67,3 +67,15 @@ def test_user_keyed_history_shares_one_exchange(spark, sf001):
     assert window_block[first_exchange:].startswith("Exchange hashpartitioning(user_id#")
     between = window_block[:first_exchange]
     assert between.count("Exchange") == 0
+
+
+def test_history_counts_are_shuffled_without_the_columns_of_clicks(spark):
+    from clicklens.operators import history
+    rows = spark.range(3).select("id", F.col("id").alias("user_id"), *[F.lit(i).alias(f"c{i}") for i in range(50)])
+    counts = spark.createDataFrame([("user_id", 1, 5, 1)], "key_set string, user_id long, q7 long, c7 long")
+    out = history.attach_history_counts_shared(rows, counts, [["user_id"]], (7,))
+    plan = spark._jvm.PythonSQLUtils.explainString(out._jdf.queryExecution(), "formatted")
+    widths = re.findall(r"Exchange\nInput \[(\d+)\]: [^\n]*\nArguments: hashpartitioning\(user_id", plan)
+    assert [int(w) for w in widths] == [4]  # the key, the click, the key set and its counts
+    assert {(r.id, r.c49, r.user_id_7_query, r.user_id_7_conver) for r in out.collect()} \
+        == {(0, 49, None, None), (1, 49, 5, 1), (2, 49, None, None)}
