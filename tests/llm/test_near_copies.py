@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from clicklens.llm import near_copies
@@ -83,3 +84,16 @@ def test_documents_are_compared_even_if_no_hub_is_like_them(spark):
     links = near_copies._link_tables(docs, sets, labels, near_copies.HALVES, 2, 80)
     numbers = {r.id: r.doc_id for r in sets.collect()}
     assert {frozenset((numbers[r.id] // 2, numbers[r.hub] // 2)) for r in links.collect()} == {frozenset([k]) for k in range(40)}
+
+
+def test_parities_rule_out_pairs_that_differ_too_much_and_no_link(spark):
+    # Made-up sets: each shares all but ``k`` of its 300 members with the first, so that links end at k = 33.
+    rng = np.random.default_rng(7)
+    first = rng.integers(0, 1 << 63, 300, np.uint64)
+    sets = [np.unique(np.concatenate([first[k:], rng.integers(0, 1 << 63, k, np.uint64)])) for k in range(0, 100)]
+    first = near_copies.parities(first).tolist()
+    rows = [(k, 300, first, 300, near_copies.parities(x).tolist()) for k, x in enumerate(sets)]
+    pairs = spark.createDataFrame(rows, "k int, n long, parity array<long>, hub_n long, hub_parity array<long>")
+    possible = {r.k for r in pairs.where(near_copies.may_be_near(80)).collect()}
+    assert possible >= set(range(34))
+    assert possible <= set(range(45))
