@@ -86,6 +86,23 @@ def test_documents_are_compared_even_if_no_hub_is_like_them(spark):
     assert {frozenset((numbers[r.id] // 2, numbers[r.hub] // 2)) for r in links.collect()} == {frozenset([k]) for k in range(40)}
 
 
+def test_no_further_round_follows_one_that_links_few_documents(spark, monkeypatch):
+    # Made-up texts: 30 unlike ones and a single pair of near copies, which all share every table.
+    rng = random.Random(6)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60)) for _ in range(31)]
+    texts.append(texts[0] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one = F.array(*(F.lit(k).cast("long") for k in range(near_copies.HALVES)))
+    sets = near_copies.sketches(docs, 2).select(F.col("row").alias("id"), "doc_id", "n_shingles", one.alias("a"), one.alias("b"))
+    labels = sets.select("id", F.col("id").alias("component"))
+    rounds, pairs = [], near_copies._pairs
+    monkeypatch.setattr(near_copies, "_pairs", lambda *given: rounds.append(1) or pairs(*given))
+    links = near_copies._link_tables(docs, sets, labels, near_copies.HALVES, 2, 80)
+    numbers = {r.id: r.doc_id for r in sets.collect()}
+    assert {frozenset((numbers[r.id], numbers[r.hub])) for r in links.collect()} == {frozenset([0, 31])}
+    assert len(rounds) == 1
+
+
 def test_parities_rule_out_pairs_that_differ_too_much_and_no_link(spark):
     # Made-up sets: each shares all but ``k`` of its 300 members with the first, so that links end at k = 33.
     rng = np.random.default_rng(7)
